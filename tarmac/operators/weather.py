@@ -65,6 +65,9 @@ def _tile(c: Column, size: float) -> Column:
 def grid_cells_for_sites(grid: DataFrame, sites: DataFrame, tile: float = TILE_DEGREES) -> DataFrame:
     """Per (site, hour, variable), the value of the inside cell with the smallest ``cell_idx``.
 
+    Should that cell be listed more than once with different values, the
+    smallest non-missing value is taken, so the result is deterministic.
+
     A cell is inside when ``lat_min <= lat <= lat_max`` and ``lon_min <= lon <= lon_max``.
     The box predicate alone would be a nested loop of cells against sites, so
     every box is expanded into the coarse tiles it touches and cells meet
@@ -81,10 +84,9 @@ def grid_cells_for_sites(grid: DataFrame, sites: DataFrame, tile: float = TILE_D
     inside = (cells.join(checked_broadcast(tiles), ["tile_lat", "tile_lon"], "inner")
                    .filter(F.col("lat").between(F.col("lat_min"), F.col("lat_max"))
                            & F.col("lon").between(F.col("lon_min"), F.col("lon_max"))))
-    return inside.groupBy("site", "valid_utc", "variable").agg(
-        F.min("cell_idx").alias("cell_idx"),
-        F.min_by(W.nan_to_null("value"), "cell_idx").alias("value"),
-    )
+    inside = inside.select("site", "valid_utc", "variable", "cell_idx", W.nan_to_null("value").alias("value"))
+    return first_per_key(inside, ["site", "valid_utc", "variable"],
+                         [F.col("cell_idx"), F.col("value").asc_nulls_last()])
 
 
 def pivot_grid_variables(site_cells: DataFrame) -> DataFrame:
