@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def col_(c: str | Column) -> Column:
@@ -19,7 +18,7 @@ def col_(c: str | Column) -> Column:
 
 def ntz_seconds(ts: str | Column) -> Column:
     """Whole seconds of a wall-clock value since 1970-01-01 00:00 (no zone involved)."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, col_(ts))
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), col_(ts))
 
 
 def try_cast(c: str | Column, type_name: str) -> Column:

@@ -179,8 +179,14 @@ def latest_document(raw: DataFrame, kind: str, order: list[Column]) -> DataFrame
     return first_per_key(docs, ["site"], order)
 
 
-FORECAST_ORDER = [parse_instant(F.col("approved_time")).desc(), F.col("fetched_at").desc()]
-ANALYSIS_ORDER = [F.col("fetched_at").desc(), parse_instant(F.col("approved_time")).desc()]
+def forecast_order() -> list[Column]:
+    """Newest approved time first, then newest fetch."""
+    return [parse_instant(F.col("approved_time")).desc(), F.col("fetched_at").desc()]
+
+
+def analysis_order() -> list[Column]:
+    """Newest fetch first, then newest approved time."""
+    return [F.col("fetched_at").desc(), parse_instant(F.col("approved_time")).desc()]
 
 
 def hourly_weather_from_analysis(raw: DataFrame, sites: DataFrame) -> DataFrame:
@@ -193,7 +199,7 @@ def hourly_weather_from_analysis(raw: DataFrame, sites: DataFrame) -> DataFrame:
 
 def hourly_weather_from_forecast(raw: DataFrame, sites: DataFrame) -> DataFrame:
     """Hourly weather per site and local hour from each site's latest forecast document."""
-    points = pivot_point_series(latest_document(raw, "forecast", FORECAST_ORDER))
+    points = pivot_point_series(latest_document(raw, "forecast", forecast_order()))
     return localize_hours(model_ready_points(points), sites).select(*HOURLY_COLUMNS, "valid_utc")
 
 
@@ -207,7 +213,7 @@ def select_forecast_horizon(raw: DataFrame, sites: DataFrame, day: str = "tomorr
     day = day.strip().lower()
     if day not in ("today", "tomorrow"):
         raise ValueError("day must be 'today' or 'tomorrow'")
-    doc = latest_document(raw, "forecast", FORECAST_ORDER)
+    doc = latest_document(raw, "forecast", forecast_order())
     tz = checked_broadcast(sites.select("site", "tz"))
     approved_local = to_local(parse_instant(F.col("approved_time")), F.col("tz"))
     if day == "today":
@@ -226,7 +232,7 @@ def select_forecast_horizon(raw: DataFrame, sites: DataFrame, day: str = "tomorr
 
 def select_analysis_hours(raw: DataFrame, sites: DataFrame) -> DataFrame:
     """Today's observed hours per site: local midnight through the newest hour of the latest analysis."""
-    doc = latest_document(raw, "analysis", ANALYSIS_ORDER)
+    doc = latest_document(raw, "analysis", analysis_order())
     tz = checked_broadcast(sites.select("site", "tz"))
     points = pivot_point_series(doc).join(tz, "site", "inner")
     w = Window.partitionBy("site")

@@ -50,7 +50,8 @@ def spark_rows(df, columns=None):
 
 
 def sql_rows(con, sql: str, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql})")
     return sorted((tuple(_norm(x) for x in r) for r in rel.fetchall()), key=_key)
 
 
