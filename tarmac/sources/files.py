@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 from tarmac import schemas
 from tarmac.session import use_utc
 
+# NULL marker of staged CSV, so that NULL and the empty string survive a round trip.
+CSV_NULL = "\\N"
+
 DOCUMENT_ARRAYS = {"archive": ("data", schemas.ARCHIVE_DOCUMENT), "live": ("flights", schemas.LIVE_DOCUMENT)}
 
 
@@ -35,7 +38,7 @@ def read_stage(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
     use_utc(spark)
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.option("header", True).option("nullValue", CSV_NULL).csv(path)
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unknown stage format {fmt!r}")
@@ -47,7 +50,7 @@ def write_stage(df: DataFrame, path: str, fmt: str = "json", by: Sequence[str] =
     if by:
         w = w.partitionBy(*by)
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.option("header", True).option("nullValue", CSV_NULL).csv(path)
     elif fmt == "json":
         w.json(path)
     else:
