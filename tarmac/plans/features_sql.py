@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) of the feature-table jobs."""
 
-from tarmac.plans.departures_sql import DENSITY_ARCHIVE, DEPARTED_ARCHIVE
-from tarmac.plans.weather_sql import HOURLY_FROM_GRID
+from tarmac.plans.departures_sql import DENSITY_ARCHIVE, DEPARTED_ARCHIVE, DEPARTED_LIVE
+from tarmac.plans.weather_sql import HOURLY_FROM_ANALYSIS, HOURLY_FROM_GRID
 
 FLIGHTS_WITH_DENSITY = f"""
 SELECT d.*, n.flight_within_60min, CAST(d.dep_scheduled AS DATE) AS date, hour(d.dep_scheduled)::BIGINT AS time
@@ -28,3 +28,33 @@ FROM ({FLIGHTS_WITH_DENSITY}) f
 WHERE NOT EXISTS (SELECT 1 FROM ({HOURLY_FROM_GRID}) w
                   WHERE f.dep_ap_iata_code = w.site AND f.date = w.date AND f.time = w.time)
 """
+
+
+def _daily(day: str) -> str:
+    """Feature rows of live departures of local day ``day``; grid weather first, else the analysis."""
+    return f"""
+WITH d AS (SELECT * FROM ({DEPARTED_LIVE}) WHERE flight_date = {day}),
+n AS (SELECT a.dep_ap_iata_code, a.sched_utc, a.arr_ap_iata_code, count(*)::BIGINT AS flight_within_60min
+      FROM d a JOIN d b ON a.dep_ap_iata_code IS NOT DISTINCT FROM b.dep_ap_iata_code
+       AND a.flight_date = b.flight_date AND abs(epoch(a.sched_utc) - epoch(b.sched_utc)) <= 1740
+      GROUP BY a.dep_ap_iata_code, a.sched_utc, a.arr_ap_iata_code),
+w AS (SELECT * EXCLUDE (rk, rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY site, date, time ORDER BY rk) AS rn FROM (
+          SELECT *, 0 AS rk FROM ({HOURLY_FROM_GRID}) UNION ALL SELECT *, 1 AS rk FROM ({HOURLY_FROM_ANALYSIS})))
+      WHERE rn = 1),
+f AS (SELECT d.*, n.flight_within_60min, CAST(d.dep_scheduled AS DATE) AS date,
+             hour(d.dep_scheduled)::BIGINT AS time
+      FROM d JOIN n ON d.dep_ap_iata_code IS NOT DISTINCT FROM n.dep_ap_iata_code AND d.sched_utc = n.sched_utc
+       AND d.arr_ap_iata_code IS NOT DISTINCT FROM n.arr_ap_iata_code)
+SELECT f.status, f.dep_ap_iata_code, f.dep_delay, f.dep_ap_terminal, f.dep_ap_gate, f.arr_ap_iata_code,
+       f.airline_iata_code, f.flight_iata_number, f.flight_within_60min, f.date, f.time,
+       month(f.date)::BIGINT AS month,
+       coalesce(ceil((epoch(f.arr_scheduled) - epoch(f.dep_scheduled)) / 60)::BIGINT, 0) AS trip_time,
+       isodow(f.date)::BIGINT AS day_of_week,
+       w.temperature, w.visibility, w.pressure, w.humidity, w.gusts_wind, w.wind_speed, w.wind_dir,
+       w.total_cloud, w.low_cloud, w.medium_cloud, w.high_cloud, w.sort_prep
+FROM f JOIN w ON f.dep_ap_iata_code = w.site AND f.date = w.date AND f.time = w.time
+"""
+
+
+DAILY_FEATURE_BACKFILL = _daily("(SELECT max(flight_date) FROM live_flights) - INTERVAL 2 DAY")

@@ -112,15 +112,4 @@ def rotate_site_coordinates(spark: SparkSession, data_dir: str, pole_lat: float
         centre = sites.agg(F.avg("lat"), F.avg("lon")).first()
         pole_lat = centre[0] - 90.0 if pole_lat is None else pole_lat
         pole_lon = centre[1] if pole_lon is None else pole_lon
-    return rotate_coordinates(sites, float(pole_lat), float(pole_lon))
-
-
-def rotate_coordinates(df: DataFrame, pole_lat: float, pole_lon: float) -> DataFrame:
-    """Rotated-pole latitude and longitude in degrees of ``lat``/``lon`` columns."""
-    c = F.radians(F.lit(pole_lat + 90.0))
-    lat, d = F.radians("lat"), F.radians(F.col("lon") - F.lit(pole_lon))
-    arg = F.cos(c) * F.sin(lat) - F.sin(c) * F.cos(lat) * F.cos(d)
-    rot_lat = F.degrees(F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), arg))))
-    rot_lon = F.degrees(F.atan2(F.cos(lat) * F.sin(d), F.cos(c) * F.cos(lat) * F.cos(d) + F.sin(c) * F.sin(lat)))
-    rot_lon = F.when(rot_lon == -180.0, F.lit(180.0)).otherwise(rot_lon)
-    return df.select("site", "lat", "lon", rot_lat.alias("rot_lat"), rot_lon.alias("rot_lon"))
+    return WE.rotate_coordinates(sites, float(pole_lat), float(pole_lon))
