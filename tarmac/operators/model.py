@@ -47,6 +47,8 @@ class BoostParams:
     subsample: float = 0.8
     max_bins: int = 128
     seed: int = 42
+    # Boosting rounds between checkpoints of the running predictions (-1: none).
+    checkpoint_interval: int = 10
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,7 @@ def _regressor(p: BoostParams) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol="_label", predictionCol="prediction",
                         maxIter=p.num_trees, maxDepth=p.max_depth, stepSize=p.step_size,
                         subsamplingRate=p.subsample, maxBins=p.max_bins, seed=p.seed,
-                        lossType="squared")
+                        checkpointInterval=p.checkpoint_interval, lossType="squared")
 
 
 def training_frame(matrix: DataFrame) -> DataFrame:
@@ -296,14 +298,18 @@ def tuning_grid(num_trees: Iterable[int] = range(3, 39, 5), max_depth: Iterable[
 
 
 def cross_validate(matrix: DataFrame, grid: Sequence[tuple[int, int, float, float]], folds: int = 3,
-                   seed: int = 42, parallelism: int = 4) -> DataFrame:
+                   seed: int = 42, parallelism: int | None = None) -> DataFrame:
     """Fold RMSE of every candidate ``(num_trees, max_depth, step_size, subsample)``.
 
     Candidates that differ only in the number of trees share one fit with
     the largest tree count, evaluated round by round; the remaining fits run
-    concurrently as independent Spark jobs.
+    concurrently as independent Spark jobs (by default as many as the cluster
+    has task slots). A tuning fit has at most a few dozen rounds, so its
+    lineage stays short and it skips the periodic checkpoints of a nightly fit.
     """
     spark = matrix.sparkSession
+    if parallelism is None:
+        parallelism = spark.sparkContext.defaultParallelism
     data = assign_fold(matrix, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
     shapes = sorted({(d, s, q) for _, d, s, q in grid})
     trees_for = {shape: sorted({t for t, d, s, q in grid if (d, s, q) == shape}) for shape in shapes}
@@ -313,7 +319,8 @@ def cross_validate(matrix: DataFrame, grid: Sequence[tuple[int, int, float, floa
         (d, s, q), k = job
         top = trees_for[(d, s, q)][-1]
         fit = fit_delay_model(data.filter(F.col("fold") != k),
-                              BoostParams(num_trees=top, max_depth=d, step_size=s, subsample=q, seed=seed))
+                              BoostParams(num_trees=top, max_depth=d, step_size=s, subsample=q, seed=seed,
+                                          checkpoint_interval=-1))
         rmses = rmse_by_round(fit, data.filter(F.col("fold") == k))
         return [(t, d, float(s), float(q), k, rmses[t - 1]) for t in trees_for[(d, s, q)]]
 

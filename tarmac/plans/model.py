@@ -145,7 +145,7 @@ def performance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_delay_model(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42,
-                     parallelism: int = 4) -> DataFrame:
+                     parallelism: int | None = None) -> DataFrame:
     """Three-fold cross-validated grid search over boosted-tree settings on the train share."""
     _, matrix = model_inputs(spark, data_dir, seed)
     train = matrix.filter(F.col("split") == "train").select(*MATRIX_COLUMNS)
@@ -158,5 +158,5 @@ def rank_candidates(spark: SparkSession, data_dir: str, folds: int = 3, seed: in
     _, matrix = model_inputs(spark, data_dir, seed)
     train = matrix.filter(F.col("split") == "train").select(*MATRIX_COLUMNS)
     grid = [(p.num_trees, p.max_depth, p.step_size, p.subsample) for p in (M.BoostParams(), DOCUMENTED_BEST)]
-    ranked = M.rank_candidates(M.cross_validate(train, grid, folds, seed, parallelism=2))
+    ranked = M.rank_candidates(M.cross_validate(train, grid, folds, seed))
     return ranked.withColumn("best", F.col("rank") == 1)
