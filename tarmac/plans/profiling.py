@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import profiling as P
 from tarmac.sources.tables import read_table
@@ -37,6 +38,18 @@ def mean_delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.mean_delay_by_category(_rows(spark, data_dir))
 
 
+def delay_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean departure delay per operating airline, with a 95% interval.
+
+    Airlines are the most skewed dimension (one code carries about a tenth of
+    all listings); the grouped average is folded map-side before the shuffle,
+    so a busy airline costs one buffer per partition. ``'0'`` (unknown
+    airline) is a group of its own.
+    """
+    per = P.mean_delay_by_category(_rows(spark, data_dir), ["airline_iata_code"])
+    return per.select(F.col("level").alias("airline_iata_code"), "n", "mean_delay", "sd", "ci_low", "ci_high")
+
+
 def delay_pair_density(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """Two-dimensional bin counts of six features against departure delay."""
     return P.pair_density(_rows(spark, data_dir), bins=bins)

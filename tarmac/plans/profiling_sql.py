@@ -89,6 +89,15 @@ SELECT feature, level, count(*)::BIGINT AS n, avg(y) AS mean_delay, stddev_samp(
 FROM l GROUP BY feature, level
 """
 
+# Mean delay per airline with its normal-approximation 95% interval.
+DELAY_BY_AIRLINE = f"""
+SELECT airline_iata_code, count(*)::BIGINT AS n, avg(y) AS mean_delay, stddev_samp(y) AS sd,
+       avg(y) - 1.96 * stddev_samp(y) / sqrt(count(*)) AS ci_low,
+       avg(y) + 1.96 * stddev_samp(y) / sqrt(count(*)) AS ci_high
+FROM (SELECT airline_iata_code, CAST(dep_delay AS DOUBLE) AS y FROM ({PROFILE_ROWS}) WHERE dep_delay IS NOT NULL)
+GROUP BY airline_iata_code
+"""
+
 
 def pair_density(bins: int = 20) -> str:
     parts = []
