@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from tarmac.functions.timeops import ceil_minutes, iso_weekday, ntz_seconds
 from tarmac.operators import flights as FL
 from tarmac.operators import weather as WE
-from tarmac.operators.common import first_per_key
+from tarmac.operators.common import checked_broadcast, first_per_key
 from tarmac.schemas import FEATURE_COLUMNS
 
 WEATHER_MEASURES = WE.HOURLY_COLUMNS[3:]
 JOIN_KEYS = ["dep_ap_iata_code", "date", "time"]
+# Largest site-day or departure-key set a daily job broadcasts; beyond it the join shuffles.
+DAY_ROWS_BOUND = 1_000_000
 
 
 def with_local_hour(flights: DataFrame, ts: str = "dep_scheduled") -> DataFrame:
@@ -79,6 +82,30 @@ def departed_live(live_raw: DataFrame, sites: DataFrame) -> DataFrame:
     return FL.filter_status(FL.dedupe_live(latest), FL.LIVE_DEPARTED)
 
 
+def departed_live_day(live_raw: DataFrame, sites: DataFrame, day: _dt.date,
+                      bound: int = DAY_ROWS_BOUND) -> DataFrame:
+    """Departed live flights of the documents of local ``day``; the same rows as
+    ``departed_live(...)`` restricted to that day, without shuffling the whole feed.
+
+    The newest fetch per site and day is a partial aggregate; the latest
+    documents are kept by a semi join on it. Only listings that share a
+    departure key with the day's listings can compete in the keep-first
+    deduplication, so the window runs over those alone. Keys are matched
+    null-safely, as the window groups missing values together. Both joined
+    sides are broadcast only under ``bound`` rows.
+    """
+    flat = FL.flatten_live(live_raw, sites)
+    doc = ["site", "flight_date", "fetched_at"]
+    newest = flat.groupBy("site", "flight_date").agg(F.max("fetched_at").alias("fetched_at"))
+    latest = flat.join(checked_broadcast(newest, bound), doc, "left_semi")
+    keys = latest.filter(F.col("flight_date") == F.lit(day)).select(*FL.LIVE_FLIGHT_KEY).distinct()
+    k = checked_broadcast(keys, bound).alias("_k")
+    same = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_k.{c}")) for c in FL.LIVE_FLIGHT_KEY]
+    rivals = latest.alias("_l").join(k, reduce(lambda a, b: a & b, same), "left_semi")
+    departed = FL.filter_status(FL.dedupe_live(rivals), FL.LIVE_DEPARTED)
+    return departed.filter(F.col("flight_date") == F.lit(day))
+
+
 def daily_features(departed: DataFrame, weather: DataFrame) -> DataFrame:
     """Feature rows of live departures; density counts only flights of the same origin and day."""
     flights = FL.flights_within(departed, by=("dep_ap_iata_code", "flight_date"), ts="sched_utc")

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tarmac import schemas
+from tarmac.operators import features as FE
 from tarmac.operators import flights as FL
 from tarmac.operators import model as M
 from tarmac.operators.profiling import model_rows
@@ -64,6 +65,14 @@ def test_compaction_leaves_one_stored_row_per_key(spark, odd, scratch):
     assert out.subtract(stored).count() == 0
 
 
+def test_one_day_of_departed_live_flights_equals_the_whole_feed_filtered(spark, odd, small):
+    for path in (odd, small):
+        live, sites = read_table(spark, path, "live_flights"), read_table(spark, path, "sites")
+        for (day,) in live.select("flight_date").distinct().collect():
+            whole = FE.departed_live(live, sites).filter(F.col("flight_date") == F.lit(day))
+            assert spark_rows(FE.departed_live_day(live, sites, day)) == spark_rows(whole)
+
+
 def test_daily_backfill_is_idempotent(spark, data_root, scratch):
     sf = os.path.join(data_root, "sf0.1")
     path = os.path.join(scratch, "table")
