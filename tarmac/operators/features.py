@@ -87,17 +87,14 @@ def departed_live_day(live_raw: DataFrame, sites: DataFrame, day: _dt.date,
     """Departed live flights of the documents of local ``day``; the same rows as
     ``departed_live(...)`` restricted to that day, without shuffling the whole feed.
 
-    The newest fetch per site and day is a partial aggregate; the latest
-    documents are kept by a semi join on it. Only listings that share a
-    departure key with the day's listings can compete in the keep-first
-    deduplication, so the window runs over those alone. Keys are matched
-    null-safely, as the window groups missing values together. Both joined
-    sides are broadcast only under ``bound`` rows.
+    The latest documents are found without a shuffle of the feed
+    (``latest_documents``). Only listings that share a departure key with
+    the day's listings can compete in the keep-first deduplication, so the
+    window runs over those alone. Keys are matched null-safely, as the
+    window groups missing values together. Both joined sides are broadcast
+    only under ``bound`` rows.
     """
-    flat = FL.flatten_live(live_raw, sites)
-    doc = ["site", "flight_date", "fetched_at"]
-    newest = flat.groupBy("site", "flight_date").agg(F.max("fetched_at").alias("fetched_at"))
-    latest = flat.join(checked_broadcast(newest, bound), doc, "left_semi")
+    latest = FL.latest_documents(FL.flatten_live(live_raw, sites), bound)
     keys = latest.filter(F.col("flight_date") == F.lit(day)).select(*FL.LIVE_FLIGHT_KEY).distinct()
     k = checked_broadcast(keys, bound).alias("_k")
     same = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_k.{c}")) for c in FL.LIVE_FLIGHT_KEY]

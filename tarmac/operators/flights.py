@@ -139,11 +139,20 @@ def flatten_live(raw: DataFrame, sites: DataFrame) -> DataFrame:
              .select(*FLAT_LIVE_COLUMNS))
 
 
-def latest_documents(flat: DataFrame) -> DataFrame:
-    """Entries of the most recently fetched document of each (site, local day)."""
-    w = Window.partitionBy("site", "flight_date")
-    return (flat.withColumn("_latest", F.max("fetched_at").over(w))
-                .filter(F.col("fetched_at") == F.col("_latest")).drop("_latest"))
+# Largest set of (site, day) documents joined as a broadcast; beyond it the join shuffles.
+SITE_DAY_BOUND = 1_000_000
+
+
+def latest_documents(flat: DataFrame, bound: int = SITE_DAY_BOUND) -> DataFrame:
+    """Entries of the most recently fetched document of each (site, local day).
+
+    The newest fetch per site-day is a partial aggregate (one small row per
+    site-day leaves each partition), and entries are kept by a semi join on
+    it, broadcast only under ``bound`` site-days; the feed itself is not
+    shuffled.
+    """
+    newest = flat.groupBy("site", "flight_date").agg(F.max("fetched_at").alias("fetched_at"))
+    return flat.join(checked_broadcast(newest, bound), ["site", "flight_date", "fetched_at"], "left_semi")
 
 
 def dedupe_live(latest: DataFrame) -> DataFrame:
