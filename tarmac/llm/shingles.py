@@ -9,6 +9,7 @@ its words in order.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -41,11 +42,8 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: bytes, separators: bytes = SPACES) -> np.ndarray:
-    """The 64-bit value of each word of ``text`` in order; A-Z count as a-z."""
-    data = np.frombuffer(text, np.uint8)
-    if not len(data):
-        return np.empty(0, np.uint64)
+def _words(data: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its 64-bit value."""
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside[data], [False]]).view(np.int8)))
@@ -56,17 +54,44 @@ def word_hashes(text: bytes, separators: bytes = SPACES) -> np.ndarray:
     with np.errstate(over="ignore"):
         up, down = _powers(_WORD_BASE, size), _powers(pow(_WORD_BASE, -1, 2**64), size)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * up[:len(data)])])
-        return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(text: bytes, separators: bytes = SPACES) -> np.ndarray:
+    """The 64-bit value of each word of ``text`` in order; A-Z count as a-z."""
+    return _words(np.frombuffer(text, np.uint8), separators)[1]
 
 
-def shingles(words: np.ndarray, width: int) -> np.ndarray:
-    """The distinct shingles of ``width`` consecutive words, ascending; a shorter text is one shingle."""
-    if not len(words):
-        return words
-    width = min(width, len(words))
-    n = len(words) - width + 1
+def _mixed(words: np.ndarray, width: int) -> np.ndarray:
+    """The value of the ``width`` words from each position on."""
+    n = max(len(words) - width + 1, 0)
     with np.errstate(over="ignore"):
         total = np.full(n, width, np.uint64)
         for i in range(width):
             total = total * np.uint64(_SHINGLE_BASE) + words[i:i + n]
-        return np.unique(mix(total))
+        return mix(total)
+
+
+def shingle_sets(texts: Sequence[str | None], width: int, separators: bytes = SPACES, block: int = 1 << 20) -> Iterator[np.ndarray]:
+    """For each text, its distinct shingles of ``width`` consecutive words, ascending.
+
+    A text with fewer words is one shingle, one without words has none. Texts
+    are hashed together in blocks of about ``block`` bytes.
+    """
+    def flush(group: list[bytes]) -> Iterator[np.ndarray]:
+        starts, words = _words(np.frombuffer(b"\n".join(group), np.uint8), separators)
+        ends = np.cumsum([len(x) + 1 for x in group])
+        at = np.concatenate([[0], np.searchsorted(starts, ends)])
+        values = _mixed(words, width)
+        for a, b in zip(at[:-1], at[1:]):
+            yield np.unique(values[a:b - width + 1]) if b - a >= width else _mixed(words[a:b], b - a) if b > a else words[:0]
+
+    group, size = [], 0
+    for text in texts:
+        group.append((text or "").encode("utf-8", "replace"))
+        size += len(group[-1])
+        if size >= block:
+            yield from flush(group)
+            group, size = [], 0
+    if group:
+        yield from flush(group)
