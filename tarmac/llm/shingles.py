@@ -72,26 +72,33 @@ def _mixed(words: np.ndarray, width: int) -> np.ndarray:
         return mix(total)
 
 
+def _blocks(texts: Sequence[str | None], separators: bytes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word values of texts hashed together, about ``size`` bytes at a time, and where each text's words start and end."""
+    group: list[bytes] = []
+    held = 0
+    for i, text in enumerate(texts):
+        group.append((text or "").encode("utf-8", "replace"))
+        held += len(group[-1])
+        if held >= size or i + 1 == len(texts):
+            starts, words = _words(np.frombuffer(b"\n".join(group), np.uint8), separators)
+            ends = np.cumsum([len(x) + 1 for x in group])
+            yield words, np.concatenate([[0], np.searchsorted(starts, ends)])
+            group, held = [], 0
+
+
+def word_lists(texts: Sequence[str | None], separators: bytes = SPACES, block: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The values of each text's words, in order."""
+    for words, at in _blocks(texts, separators, block):
+        for a, b in zip(at[:-1], at[1:]):
+            yield words[a:b]
+
+
 def shingle_sets(texts: Sequence[str | None], width: int, separators: bytes = SPACES, block: int = 1 << 20) -> Iterator[np.ndarray]:
     """For each text, its distinct shingles of ``width`` consecutive words, ascending.
 
-    A text with fewer words is one shingle, one without words has none. Texts
-    are hashed together in blocks of about ``block`` bytes.
+    A text with fewer words is one shingle, one without words has none.
     """
-    def flush(group: list[bytes]) -> Iterator[np.ndarray]:
-        starts, words = _words(np.frombuffer(b"\n".join(group), np.uint8), separators)
-        ends = np.cumsum([len(x) + 1 for x in group])
-        at = np.concatenate([[0], np.searchsorted(starts, ends)])
+    for words, at in _blocks(texts, separators, block):
         values = _mixed(words, width)
         for a, b in zip(at[:-1], at[1:]):
             yield np.unique(values[a:b - width + 1]) if b - a >= width else _mixed(words[a:b], b - a) if b > a else words[:0]
-
-    group, size = [], 0
-    for text in texts:
-        group.append((text or "").encode("utf-8", "replace"))
-        size += len(group[-1])
-        if size >= block:
-            yield from flush(group)
-            group, size = [], 0
-    if group:
-        yield from flush(group)
