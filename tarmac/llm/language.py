@@ -68,7 +68,7 @@ def train_trigrams(labelled: DataFrame, max_rows: int = 4_000) -> TrigramModel:
             yield pd.DataFrame({"lang": lang, "cell": cells, "n": total[cells]})
 
     rows = (known.select("id", "text", "lang").join(F.broadcast(ids), "id", "left_semi").mapInPandas(count, "lang string, cell int, n bigint")
-            .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas())
+            .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(rows["lang"].unique())
     counts = np.full((TRIGRAM_CELLS, len(languages) + 1), 0.1)
     counts[rows["cell"], rows["lang"].map(languages.index).astype(int)] += rows["n"]

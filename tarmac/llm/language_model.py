@@ -86,9 +86,9 @@ def count_words(documents: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pd.DataFrame({"word": used, "n": total[used]})
 
-    rows = documents.select("text").mapInPandas(run, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    rows = documents.select("text").mapInPandas(run, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(VOCABULARY, np.int64)
-    counts[rows["word"]] = rows["n"]
+    counts[rows["word"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
@@ -142,9 +142,9 @@ def train_masked_model(documents: DataFrame, rounds: int = 2, every: int = 4, ra
                 yield pd.DataFrame({"i": np.arange(len(flat)), "w": flat * seen, "n": seen})
 
         rows = (documents.select("text").mapInPandas(run, "i int, w double, n bigint").groupBy("i")
-                .agg((F.sum("w") / F.sum("n")).alias("w")).toPandas().sort_values("i"))
+                .agg((F.sum("w") / F.sum("n")).alias("w")).toArrow().sort_by("i"))
         if len(rows):
-            flat, at, weights = rows["w"].to_numpy(np.float32), 0, []
+            flat, at, weights = rows["w"].to_numpy().astype(np.float32), 0, []
             for w in model.weights:
                 weights.append(flat[at:at + w.size].reshape(w.shape))
                 at += w.size

@@ -134,21 +134,19 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
         for r in right.to_pylist():
             numbers, sizes, flat = _unpack(r["numbers"], r["n"]), _unpack(r["sizes"], r["n"]), _unpack(r["tokens"], r["n_ids"]).tobytes()
             ends = 4 * np.cumsum(sizes, dtype=np.int64)
-            tokens.update(zip(numbers.tolist(), (flat[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist()))))
-        ids, values, lengths = [], [], []
+            tokens.update((n, flat[a:b]) for n, a, b in zip(numbers.tolist(), ends - 4 * sizes, ends))
+        parts = [pa.table({"doc_id": pa.array([], left.schema.field("ids").type.value_type), "token_ids": pa.array([], pa.list_(pa.int32()))})]
         for r in left.to_pylist():
             if r["n_words"] != len(tokens):
                 raise RuntimeError("a batch of texts was read differently the second time; its words can't be matched")
-            numbers, at = _unpack(r["numbers"], r["n"]).tolist(), 0
-            for doc_id, n in zip(r["ids"], r["lengths"]):
-                joined = b"".join([tokens[w] for w in numbers[at:at + n]])
+            numbers, at, offsets, flat = _unpack(r["numbers"], r["n"]), 0, [0], bytearray()
+            for n in r["lengths"]:
+                flat += b"".join([tokens[w] for w in numbers[at:at + n].tolist()])
                 at += n
-                ids.append(doc_id)
-                values.append(joined)
-                lengths.append(len(joined) // 4)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-        return pa.table({"doc_id": pa.array(ids, left.schema.field("ids").type.value_type),
-                         "token_ids": pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(values), np.int32)))})
+                offsets.append(len(flat) // 4)
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+            parts.append(pa.table({"doc_id": pa.array(r["ids"], parts[0].schema.field("doc_id").type), "token_ids": ids}))
+        return pa.concat_tables(parts)
 
     return texts.groupBy("batch").cogroup(encoded.groupBy("batch")).applyInArrow(assemble, f"doc_id {kind}, token_ids array<int>")
 
