@@ -3,7 +3,8 @@
 Two sets that are similar enough share a shingle among the first few of each,
 in whatever order all shingles are put: their prefix. With frequent shingles
 last, the prefixes of unrelated texts hardly meet. Candidates must meet in the
-prefixes of two such orders, and are then compared exactly.
+prefixes of two such orders, and are then compared exactly; a small sketch of
+each set has ruled out most of those that can't be similar before.
 
 Texts with the same set are one node throughout. Within a list of sets that
 share a prefix shingle, not all pairs are compared: first each set meets a few
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -27,29 +28,38 @@ from tarmac.llm.shingles import mix, shingle_sets
 from tarmac.llm.text import read_corpus, small_or_shuffled, store
 
 # Frequent shingles that every task knows; others count as rare. This only decides how many candidates there are.
-KNOWN_FREQUENT = 1_000_000
+KNOWN_FREQUENT = 500_000
 
 BROADCAST_SETS = 2_000_000
-PIVOT_ROUNDS = 3
+
+SKETCH_BITS = 1024
+PIVOT_ROUNDS = 2
+PIVOTS = 16
 
 
 def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that each shingle of a set flips: two sets differ in at least as many shingles as their sketches in bits."""
+    flips = np.bincount((mix(shingles, 99) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.int64)
+
+
 def prefix_size(n: int, percent: int) -> int:
     """How many of ``n`` shingles must be looked at, so that any set similar by ``percent`` shares one of them."""
     return n - (percent * n + 99) // 100 + 1
 
 
 def measure(documents: DataFrame, width: int) -> DataFrame:
-    """Size and id of every text's set."""
+    """Size, id and sketch of every text's set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            sets = [(len(s), set_id(s)) for s in shingle_sets(b["text"], width)]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "n": [n for n, _ in sets], "set_id": [i for _, i in sets]})
+            sets = [(len(s), set_id(s), sketch(s)) for s in shingle_sets(b["text"], width)]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "n": [x[0] for x in sets], "set_id": [x[1] for x in sets], "sketch": [x[2] for x in sets]})
 
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {dict(documents.dtypes)['doc_id']}, n bigint, set_id bigint")
+    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {dict(documents.dtypes)['doc_id']}, n bigint, set_id bigint, sketch array<bigint>")
 
 
 def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,10 +73,10 @@ def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.
                 yield pd.DataFrame({"shingle": shingles[n > 1].view(np.int64), "n": n[n > 1]})
 
     counts = documents.select("text").mapInPandas(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toPandas()
-    shingles = top["shingle"].to_numpy(np.int64).view(np.uint64)
+    top = counts.orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toArrow()
+    shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], top["n"].to_numpy(np.int64)[order]
+    return shingles[order], top["n"].to_numpy()[order]
 
 
 def prefix(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int, order: int) -> np.ndarray:
@@ -104,9 +114,9 @@ def shared_prefixes(documents: DataFrame, frequent: Broadcast, width: int, perce
     return store(lists.join(once.select("shingle"), "shingle", "left_semi"), "near_duplicates", "distinct_lists")
 
 
-def candidate_sets(documents: DataFrame, measured: DataFrame, lists: DataFrame, frequent: Broadcast, width: int, percent: int) -> DataFrame:
-    """The whole sets of all list members, and their prefixes in the second order."""
-    needed = (measured.join(lists.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+def whole_sets(documents: DataFrame, firsts: DataFrame, ids: DataFrame, frequent: Broadcast, width: int, percent: int) -> DataFrame:
+    """The sets named by ``ids``, made anew from their first documents, and their prefixes in the second order."""
+    needed = firsts.join(small_or_shuffled(ids, BROADCAST_SETS), "set_id", "left_semi").select("set_id", "doc_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -115,16 +125,32 @@ def candidate_sets(documents: DataFrame, measured: DataFrame, lists: DataFrame,
                                 "second": [prefix(s, frequent.value, percent, 1).view(np.int64) for s in sets]})
 
     texts = documents.select("doc_id", "text").join(small_or_shuffled(needed, BROADCAST_SETS), "doc_id")
-    sets = texts.select("set_id", "text").mapInPandas(run, "set_id bigint, shingles array<bigint>, second array<bigint>")
-    return store(sets, "near_duplicates", "sets")
-
-
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the candidate ``pairs`` (``a``, ``b``) that meet in the second order too and are similar enough."""
-    left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_all"), F.col("second").alias(f"{x}_second")) for x in "ab")
-    both = pairs.join(left, "a").join(right, "b").filter(F.arrays_overlap("a_second", "b_second"))
-    common = F.size(F.array_intersect("a_all", "b_all"))
-    return both.filter(100 * common >= percent * (F.size("a_all") + F.size("b_all") - common)).select("a", "b")
+    return texts.select("set_id", "text").mapInPandas(run, "set_id bigint, shingles array<bigint>, second array<bigint>")
+
+
+class Comparison:
+    """Decides which candidate pairs of sets are similar."""
+
+    def __init__(self, documents: DataFrame, measured: DataFrame, lists: DataFrame, frequent: Broadcast, width: int, percent: int) -> None:
+        members = lists.select("set_id").distinct()
+        first = F.min_by(F.struct("doc_id", "n", "sketch"), "doc_id").alias("first")
+        self.firsts = store(measured.join(members, "set_id", "left_semi").groupBy("set_id").agg(first).select("set_id", "first.*"), "near_duplicates", "firsts")
+        self.texts, self.frequent, self.width, self.percent = documents, frequent, width, percent
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (``a``, ``b``) whose sketches allow it, that meet in the second order too and share enough."""
+        p = self.percent
+        for x in "ab":
+            pairs = pairs.join(self.firsts.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("sketch").alias(f"{x}_bits")), x)
+        apart = F.aggregate(F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
+        near = store(pairs.filter((100 + p) * apart <= (100 - p) * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "near_duplicates", "candidates")
+        ids = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
+        sets = store(whole_sets(self.texts, self.firsts, ids, self.frequent, self.width, p), "near_duplicates", "sets")
+        left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_all"), F.col("second").alias(f"{x}_second")) for x in "ab")
+        both = near.join(left, "a").join(right, "b").filter(F.arrays_overlap("a_second", "b_second"))
+        common = F.size(F.array_intersect("a_all", "b_all"))
+        alike = both.filter(100 * common >= p * (F.size("a_all") + F.size("b_all") - common))
+        return store(alike.select("a", "b"), "near_duplicates", "links")
 
 
 def _fits(a: Column, b: Column, percent: int) -> Column:
@@ -140,12 +166,12 @@ def with_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def meet_pivots(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pair each set with one pivot from another group: of the pivots of its lists, the first by a hash of this turn."""
-    rank = F.xxhash64(F.lit(turn), "set_id")
-    pivots = lists.groupBy("shingle").agg(F.min_by(F.struct("set_id", "n", "group"), rank).alias("pivot"))
-    met = lists.join(pivots, "shingle").filter((F.col("pivot.group") != F.col("group")) & _fits(F.col("pivot.n"), F.col("n"), percent))
-    return (met.groupBy("set_id").agg(F.min_by("pivot.set_id", F.xxhash64(F.lit(turn), "pivot.set_id")).alias("pivot"))
-            .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct())
+    """Pair each set with the pivots of its lists that are in another group; each turn has other pivots."""
+    w = Window.partitionBy("shingle").orderBy(F.xxhash64(F.lit(turn), "set_id"), "set_id")
+    pivots = (lists.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= PIVOTS)
+              .select("shingle", F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")))
+    met = lists.join(pivots, "shingle").filter((F.col("pivot_group") != F.col("group")) & _fits(F.col("pivot_n"), F.col("n"), percent))
+    return met.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -161,19 +187,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     measured = store(measure(documents, width), "near_duplicates", "measured")
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, width))
     lists = shared_prefixes(documents, frequent, width, percent)
-    sets = candidate_sets(documents, measured, lists, frequent, width, percent)
+    compare = Comparison(documents, measured, lists, frequent, width, percent)
 
     open_lists = lists.withColumn("group", F.col("set_id"))
     links = None
     for turn in range(PIVOT_ROUNDS):
-        found = store(similar(meet_pivots(open_lists, turn, percent), sets, percent), "near_duplicates", "links")
+        found = compare.similar(meet_pivots(open_lists, turn, percent))
         links = found if links is None else links.union(found)
         open_lists = with_groups(lists, links)
     a, b = (open_lists.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n", "group")]) for x in "ab")
     rest = (a.join(b, "shingle").filter((F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
                                         & _fits(F.col("a_n"), F.col("b_n"), percent))
             .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct())
-    links = links.union(store(similar(rest, sets, percent), "near_duplicates", "links"))
+    links = links.union(compare.similar(rest))
 
     groups = connected_components(links)
     first = measured.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
