@@ -16,7 +16,6 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,14 +151,10 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
 
 
 def decode_tokens(token_ids: str, ranks: bytes) -> Column:
-    """The bytes that an array of ids stands for: every id is looked up in the table of token bytes, which all tasks hold."""
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        by_id = {rank: token for token, rank in token_bytes(ranks).items()}
-        for ids in batches:
-            yield ids.map(lambda row: b"".join([by_id[i] for i in row.tolist()]))
-
-    return decode(token_ids)
+    """The bytes that an array of ids stands for, looked up id by id in the table of token bytes; an unknown id is an error."""
+    by_id = {rank: token.hex() for token, rank in token_bytes(ranks).items()}
+    table = F.split(F.lit(",".join(by_id.get(i, "") for i in range(max(by_id) + 1))), ",")
+    return F.unhex(F.array_join(F.transform(token_ids, lambda i: F.element_at(table, i + 1)), ""))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
