@@ -137,13 +137,20 @@ class Comparison:
         self.firsts = store(measured.join(members, "set_id", "left_semi").groupBy("set_id").agg(first).select("set_id", "first.*"), "near_duplicates", "firsts")
         self.texts, self.frequent, self.width, self.percent = documents, frequent, width, percent
 
-    def similar(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` (``a``, ``b``) whose sketches allow it, that meet in the second order too and share enough."""
+    def similar(self, pairs: DataFrame, nearest: bool = False) -> DataFrame:
+        """Those of ``pairs`` (``a``, ``b``) whose sketches allow it, that meet in the second order too and share enough.
+
+        With ``nearest``, only the ``b`` with the most similar sketch is compared for each ``a``.
+        """
         p = self.percent
         for x in "ab":
             pairs = pairs.join(self.firsts.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("sketch").alias(f"{x}_bits")), x)
         apart = F.aggregate(F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
-        near = store(pairs.filter((100 + p) * apart <= (100 - p) * (F.col("a_n") + F.col("b_n"))).select("a", "b"), "near_duplicates", "candidates")
+        near = (pairs.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("n"), apart.alias("apart"))
+                .filter((100 + p) * F.col("apart") <= (100 - p) * F.col("n")))
+        if nearest:
+            near = near.groupBy("a").agg(F.min_by("b", F.struct(F.col("apart") / F.col("n"), "b")).alias("b"))
+        near = store(near.select("a", "b"), "near_duplicates", "candidates")
         ids = near.select(F.col("a").alias("set_id")).union(near.select("b")).distinct()
         sets = store(whole_sets(self.texts, self.firsts, ids, self.frequent, self.width, p), "near_duplicates", "sets")
         left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"{x}_all"), F.col("second").alias(f"{x}_second")) for x in "ab")
@@ -171,7 +178,7 @@ def meet_pivots(lists: DataFrame, turn: int, percent: int) -> DataFrame:
     pivots = (lists.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= PIVOTS)
               .select("shingle", F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")))
     met = lists.join(pivots, "shingle").filter((F.col("pivot_group") != F.col("group")) & _fits(F.col("pivot_n"), F.col("n"), percent))
-    return met.select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct()
+    return met.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -192,7 +199,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     open_lists = lists.withColumn("group", F.col("set_id"))
     links = None
     for turn in range(PIVOT_ROUNDS):
-        found = compare.similar(meet_pivots(open_lists, turn, percent))
+        found = compare.similar(meet_pivots(open_lists, turn, percent), nearest=True)
         links = found if links is None else links.union(found)
         open_lists = with_groups(lists, links)
     a, b = (open_lists.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n", "group")]) for x in "ab")
