@@ -113,7 +113,7 @@ def identify_languages(pages: DataFrame, model: TrigramModel, strength: float =
 
     total = _votes(seen, [], n).select(F.transform("votes", lambda v: (v + 1)).alias("all"))
     whole = total.first()
-    if whole is None or whole["all"] is None:
+    if None in whole["all"]:  # no rows at all
         whole = {"all": [1.0] * n}
     in_all = F.array(*[F.lit(float(v)) for v in whole["all"]])
     share = F.array(*[F.lit(float(v) / sum(whole["all"])) for v in whole["all"]])
