@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tarmac.functions.weather import nan_to_null
+
 # Wind labels flagged as south-east and as north-easterly.
 SE_WIND = ["SE"]
 NE_WIND = ["E", "NE", "N"]
@@ -49,7 +51,7 @@ def daypart(hour: str | Column) -> Column:
 
 def model_flags(visibility_threshold: Column, gusts_threshold: Column) -> dict[str, Column]:
     """The twenty feature expressions over feature-table columns, in vector order."""
-    t = F.col("temperature")
+    t, visibility, gusts = (nan_to_null(c) for c in ("temperature", "visibility", "gusts_wind"))
     h = F.col("time")
     night = h.between(21, 23) | h.between(0, 5)
     return {
@@ -57,11 +59,11 @@ def model_flags(visibility_threshold: Column, gusts_threshold: Column) -> dict[s
         "temperature": t.cast("int"),
         "se_wind": flag(F.col("wind_dir").isin(SE_WIND)),
         "ne_wind": flag(F.col("wind_dir").isin(NE_WIND)),
-        "low_visibility": flag(F.col("visibility") <= visibility_threshold),
+        "low_visibility": flag(visibility <= visibility_threshold),
         "below_zero": flag(t <= 0),
         "over_twenty_degree": flag(t > 20),
-        "normal_wind": flag(F.col("gusts_wind") <= gusts_threshold),
-        "strong_wind": flag(F.col("gusts_wind") > gusts_threshold),
+        "normal_wind": flag(gusts <= gusts_threshold),
+        "strong_wind": flag(gusts > gusts_threshold),
         "snow": flag(F.col("sort_prep") == 1),
         "up_months": flag(F.col("month").isin(UP_MONTHS)),
         "down_months": flag(F.col("month").isin(DOWN_MONTHS)),

@@ -136,17 +136,15 @@ def training_frame(matrix: DataFrame) -> DataFrame:
     return with_vector_inputs(matrix).withColumn("_label", F.col(LABEL).cast("double"))
 
 
-def fit_delay_model(train: DataFrame, params: BoostParams = BoostParams(), spread: bool = True) -> PipelineModel:
+def fit_delay_model(train: DataFrame, params: BoostParams = BoostParams(), partitions: int = 32) -> PipelineModel:
     """Fit assembler and boosted regression trees on an encoded matrix.
 
-    Boosting scans the cached matrix once per tree level, so with ``spread``
-    a matrix held in fewer partitions than the cluster has task slots is
-    spread over all slots first; a large matrix keeps its partitioning.
-    Concurrent fits (tuning) already fill the slots and do not spread.
+    Each boosting round draws its subsample per partition. Rows are therefore
+    dealt to a fixed number of ``partitions`` by their values and sorted there,
+    so that the model depends on neither the cluster nor the input's layout.
+    Raise ``partitions`` with the size of the matrix.
     """
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    if spread and train.rdd.getNumPartitions() < slots:
-        train = train.repartition(slots)
+    train = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
     data = training_frame(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[_assembler(), _regressor(params)]).fit(data)
@@ -329,7 +327,7 @@ def cross_validate(matrix: DataFrame, grid: Sequence[tuple[int, int, float, floa
         top = trees_for[(d, s, q)][-1]
         fit = fit_delay_model(data.filter(F.col("fold") != k),
                               BoostParams(num_trees=top, max_depth=d, step_size=s, subsample=q, seed=seed,
-                                          checkpoint_interval=-1), spread=False)
+                                          checkpoint_interval=-1))
         rmses = rmse_by_round(fit, data.filter(F.col("fold") == k))
         return [(t, d, float(s), float(q), k, rmses[t - 1]) for t in trees_for[(d, s, q)]]
 

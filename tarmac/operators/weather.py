@@ -215,12 +215,15 @@ def select_forecast_horizon(raw: DataFrame, sites: DataFrame, day: str = "tomorr
         raise ValueError("day must be 'today' or 'tomorrow'")
     doc = latest_document(raw, "forecast", forecast_order())
     tz = checked_broadcast(sites.select("site", "tz"))
-    approved_local = to_local(parse_instant(F.col("approved_time")), F.col("tz"))
+    approved = F.date_trunc("second", parse_instant(F.col("approved_time")))
+    approved_local = to_local(approved, F.col("tz"))
     if day == "today":
-        start_local = F.date_trunc("hour", approved_local) + F.expr("INTERVAL 1 HOUR")
+        # Counted on the instant: the wall clock repeats an hour when clocks go back.
+        left = 3600 - 60 * F.minute(approved_local) - F.second(approved_local)
+        start = F.timestamp_add("SECOND", left, approved)
     else:
-        start_local = F.date_add(F.to_date(approved_local), 1).cast("timestamp_ntz")
-    doc = doc.join(tz, "site", "inner").withColumn("_start", local_to_instant(start_local, F.col("tz")))
+        start = local_to_instant(F.date_add(F.to_date(approved_local), 1).cast("timestamp_ntz"), F.col("tz"))
+    doc = doc.join(tz, "site", "inner").withColumn("_start", start)
     points = pivot_point_series(doc.drop("_start", "tz")).join(
         doc.select(*DOCUMENT_KEY, "_start", "tz"), DOCUMENT_KEY, "inner")
     end = F.col("_start") + F.expr(f"INTERVAL {int(hours)} HOURS")
