@@ -145,7 +145,8 @@ def with_next_text(documents: DataFrame) -> DataFrame:
               .join(small_or_shuffled(heads, BROADCAST_BLOCKS), F.col("doc_id") == F.col("head"), "left"))
     copies = F.array_compact(F.array(F.struct("block", F.lit(False).alias("copy")),
                                      F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("block"), F.lit(True).alias("copy")))))
-    both = placed.select("doc_id", "text", F.explode(copies).alias("at")).select("doc_id", "text", "at.*")
+    # The filter drops nothing. Without it Spark adds it to one side of a later self-join only, and shuffles the texts twice.
+    both = placed.select("doc_id", "text", F.explode(copies).alias("at")).select("doc_id", "text", "at.*").filter("block IS NOT NULL")
     w = Window.partitionBy("block").orderBy("copy", "doc_id", "text")
     return (both.select("block", "copy", "doc_id", "text", F.lead("text").over(w).alias("next_text"), F.row_number().over(w).alias("at"))
             .filter(~F.col("copy")).drop("copy"))
