@@ -203,11 +203,23 @@ def model_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(r["version"] for r in meta.select("version").distinct().collect())
 
 
+def _begun_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions with any model file, those of interrupted saves included."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/v*/model/metadata").select("path")
+        return [r[0] for r in files.select(F.regexp_extract("path", r"/v(\d+)/model/metadata/", 1).cast("long")).distinct().collect()]
+    except AnalysisException:
+        return []
+
+
 def save_model(spark: SparkSession, model: PipelineModel, root: str, thresholds: Thresholds,
                params: BoostParams) -> int:
-    """Save the model, its input and output schema and the thresholds under the next version."""
-    versions = model_versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
+    """Save the model, its input and output schema and the thresholds under the next version.
+
+    ``meta`` is written last and marks a complete save. A number that an
+    interrupted save has taken is not used again.
+    """
+    version = max([*model_versions(spark, root), *_begun_versions(spark, root)], default=0) + 1
     base = f"{root.rstrip('/')}/v{version}"
     model.save(f"{base}/model")
     meta = {

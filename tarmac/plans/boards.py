@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac import schemas
 from tarmac.functions.timeops import iso_weekday
@@ -22,6 +23,8 @@ from tarmac.sources import store
 from tarmac.sources.tables import read_table
 
 PREDICTED_BOARD = "site string, date date, airport string, flight_number string, ontime string, delayed string, delay int"
+# Boards are stored by the day of the document that lists the flight; one after midnight has a later local date.
+STORED_BOARD = PREDICTED_BOARD + ", flight_date date"
 
 
 def distinct_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,17 +81,19 @@ def predict_boards(flights: DataFrame, forecast: DataFrame, saved: M.SavedModel)
         ["dep_ap_iata_code", "date", "time"], "inner")
     x = x.withColumn("month", F.month("date").cast("long")).withColumn("day_of_week", iso_weekday("date"))
     matrix = M.encode_model_matrix(x, saved.thresholds, label=False,
-                                   carry=["site", "date", "arr_ap_iata_code", "flight_iata_number", "dep_scheduled"])
+                                   carry=["site", "date", "flight_date", "arr_ap_iata_code", "flight_iata_number", "dep_scheduled"])
     scored = saved.score(matrix).withColumnRenamed("predicted_delay", "delay")
     return FL.clock_labels(scored, "dep_scheduled", "delay").select(
         "site", "date", F.col("arr_ap_iata_code").alias("airport"),
-        F.col("flight_iata_number").alias("flight_number"), "ontime", "delayed", "delay")
+        F.col("flight_iata_number").alias("flight_number"), "ontime", "delayed", "delay", "flight_date")
 
 
 def predict_departure_boards(spark: SparkSession, data_dir: str, as_of: _dt.date | None = None,
                              model_dir: str | None = None, version: int | None = None,
                              boards_dir: str | None = None) -> DataFrame:
-    """Publish predicted boards for ``as_of`` and the day after, replacing only those two dates.
+    """Publish predicted boards for ``as_of`` and the day after, replacing only those two days.
+
+    A day without scheduled flights loses the board it had.
 
     The model is loaded from ``model_dir`` (pinned ``version`` or latest);
     without a ``model_dir`` one is trained on the stored features and saved first.
@@ -105,6 +110,13 @@ def predict_departure_boards(spark: SparkSession, data_dir: str, as_of: _dt.date
                                                read_table(spark, data_dir, "sites"))
     boards = predict_boards(scheduled_flights(spark, data_dir, days), forecast, saved)
     boards_dir = boards_dir or new_run_dir(spark, "boards")
-    schema = spark.createDataFrame([], PREDICTED_BOARD).schema
-    store.replace_partitions(boards, boards_dir, ["date"], schema)
-    return store.read_store(spark, boards_dir, schema, where=F.col("date").isin(days))
+    schema = T.StructType.fromDDL(STORED_BOARD)
+    store.replace_partitions(boards.unionByName(store.day_markers(spark, days, schema)), boards_dir, ["flight_date"], schema)
+    return published_boards(spark, boards_dir, days)
+
+
+def published_boards(spark: SparkSession, boards_dir: str, days: Sequence[_dt.date]) -> DataFrame:
+    """The stored boards of ``days``."""
+    return store.read_store(spark, boards_dir, T.StructType.fromDDL(STORED_BOARD),
+                            columns=T.StructType.fromDDL(PREDICTED_BOARD).fieldNames(),
+                            where=F.col("flight_date").isin(list(days)) & F.col("site").isNotNull())

@@ -46,7 +46,7 @@ def read_stage(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -
 
 def write_stage(df: DataFrame, path: str, fmt: str = "json", by: Sequence[str] = ()) -> None:
     """Write a stage output, replacing only the partitions present in ``df`` (dynamic overwrite)."""
-    w = df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    w = (df.hint("rebalance", *by) if by else df).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
     if by:
         w = w.partitionBy(*by)
     if fmt == "csv":

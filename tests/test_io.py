@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.plans import departures
+from tarmac.sources import store
 from tarmac.sources.files import read_departure_documents, read_stage, write_stage
 
 
@@ -48,3 +49,11 @@ def test_export_replaces_only_written_days(spark, small, scratch):
     back = read_stage(spark, out, "json", schemas.FLAT_ARCHIVE)
     assert back.filter(F.col("flight_date") == one_day).count() == 1
     assert back.count() == flat.count() - counts[one_day] + 1
+
+
+def test_replaced_partitions_get_few_files(spark, small, scratch):
+    out = os.path.join(scratch, "features")
+    rows = spark.read.parquet(os.path.join(small, "feature_store.parquet")).select(*schemas.FEATURE_COLUMNS)
+    store.replace_partitions(rows.repartition(40), out, ["date"], schemas.FEATURES)
+    files = spark.read.parquet(out).select("date", "_metadata.file_path").groupBy("date").agg(F.countDistinct("file_path").alias("files"))
+    assert files.agg(F.max("files")).first()[0] == 1

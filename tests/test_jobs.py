@@ -61,5 +61,35 @@ def test_predicted_boards_labels_and_dates(spark, small, scratch):
                                           boards_dir=os.path.join(scratch, "boards"))
     rows = out.withColumn("gap", F.pmod(hhmm_minutes("delayed") - hhmm_minutes("ontime"), F.lit(1440))).collect()
     assert rows, "expected scheduled flights with forecast weather"
-    assert {r.date for r in rows} <= {as_of, as_of + dt.timedelta(days=1)}
     assert all(r.gap == r.delay % 1440 for r in rows)
+
+
+def test_boards_keep_flights_after_midnight_and_clear_emptied_days(spark, data_root, scratch):
+    sf, day = os.path.join(data_root, "sf0.01"), dt.date(2024, 11, 1)
+    thresholds, matrix = model.model_inputs(spark, sf)
+    few = M.BoostParams(num_trees=2, max_depth=2)
+    models, stored = os.path.join(scratch, "models"), os.path.join(scratch, "boards")
+    M.save_model(spark, M.fit_delay_model(matrix.select(*model.MATRIX_COLUMNS), few), models, thresholds, few)
+    first = boards.predict_departure_boards(spark, sf, day, models, boards_dir=stored)
+    assert first.filter(F.col("date") == day + dt.timedelta(days=2)).count() == 2
+    before = boards.published_boards(spark, stored, [day + dt.timedelta(days=1)]).count()
+
+    # The same feed without the first day's documents.
+    less = os.path.join(scratch, "less")
+    os.makedirs(less)
+    for table in ("sites", "weather_points"):
+        os.symlink(os.path.join(sf, f"{table}.parquet"), os.path.join(less, f"{table}.parquet"))
+    read_table(spark, sf, "live_flights").filter(F.col("flight_date") != day).write.parquet(os.path.join(less, "live_flights.parquet"))
+    boards.predict_departure_boards(spark, less, day - dt.timedelta(days=1), models, boards_dir=stored)
+    assert boards.published_boards(spark, stored, [day]).count() == 0
+    assert boards.published_boards(spark, stored, [day + dt.timedelta(days=1)]).count() == before > 0
+
+
+def test_interrupted_save_does_not_block_the_next(spark, small, scratch):
+    thresholds, matrix = model.model_inputs(spark, small)
+    few = M.BoostParams(num_trees=2, max_depth=2)
+    fit = M.fit_delay_model(matrix.select(*model.MATRIX_COLUMNS), few)
+    fit.save(os.path.join(scratch, "v1", "model"))  # what is left of a save without its last step
+    assert M.save_model(spark, fit, scratch, thresholds, few) == 2
+    assert M.load_model(spark, scratch).version == 2
+    assert M.save_model(spark, fit, scratch, thresholds, few) == 3
