@@ -3,8 +3,9 @@
 Two sets that are similar enough share a shingle among the first few of each,
 in whatever order all shingles are put: their prefix. With frequent shingles
 last, the prefixes of unrelated texts hardly meet. Candidates must meet in the
-prefixes of two such orders, and are then compared exactly; a small sketch of
-each set has ruled out most of those that can't be similar before.
+prefixes of two such orders, and are then compared exactly. Before that, two
+bounds have ruled out most of those that can't be similar: the number of
+shingles each set has from the shared one on, and a small sketch of each set.
 
 Texts with the same set are one node throughout. Within a list of sets that
 share a prefix shingle, not all pairs are compared: first each set meets a few
@@ -90,7 +91,11 @@ def prefix(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percen
 
 
 def shared_prefixes(documents: DataFrame, frequent: Broadcast, width: int, percent: int) -> DataFrame:
-    """The lists of sets that meet in a prefix shingle of the first order: ``shingle``, ``set_id``, ``n``; equal lists once."""
+    """The lists of sets that meet in a prefix shingle of the first order: ``shingle``, ``set_id``, ``n``, ``left``.
+
+    ``left`` counts the set's shingles from this one on. Of equal lists only
+    the one whose shingle comes first is kept.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for b in batches:
@@ -102,15 +107,18 @@ def shared_prefixes(documents: DataFrame, frequent: Broadcast, width: int, perce
             if parts:
                 lengths = [len(p) for p, _, _ in parts]
                 yield pd.DataFrame({"shingle": np.concatenate([p for p, _, _ in parts]), "set_id": np.repeat([i for _, i, _ in parts], lengths),
-                                    "n": np.repeat([n for _, _, n in parts], lengths)})
+                                    "n": np.repeat([n for _, _, n in parts], lengths),
+                                    "left": np.concatenate([n - np.arange(len(p)) for p, _, n in parts])})
 
-    entries = documents.select("text").mapInPandas(run, "shingle bigint, set_id bigint, n bigint")
+    entries = documents.select("text").mapInPandas(run, "shingle bigint, set_id bigint, n int, left int")
     by_shingle = "OVER (PARTITION BY shingle)"
     met = (entries.select("*", F.expr(f"min(set_id) {by_shingle}").alias("low"), F.expr(f"max(set_id) {by_shingle}").alias("high"))
-           .filter("low < high").select("shingle", "set_id", "n"))
+           .filter("low < high").select("shingle", "set_id", "n", "left"))
     lists = store(met.distinct(), "near_duplicates", "lists")
     members = F.struct(F.count("*"), F.bit_xor(F.xxhash64("set_id")), F.min("set_id"), F.max("set_id"))
-    once = lists.groupBy("shingle").agg(members.alias("members")).groupBy("members").agg(F.min("shingle").alias("shingle"))
+    # Shingles of equal lists stand in the same order in all their sets, so any one member tells which is first.
+    once = (lists.groupBy("shingle").agg(members.alias("members"), F.max_by("left", "set_id").alias("left"))
+            .groupBy("members").agg(F.max_by("shingle", "left").alias("shingle")))
     return store(lists.join(once.select("shingle"), "shingle", "left_semi"), "near_duplicates", "distinct_lists")
 
 
@@ -160,14 +168,15 @@ class Comparison:
         return store(alike.select("a", "b"), "near_duplicates", "links")
 
 
-def _fits(a: Column, b: Column, percent: int) -> Column:
-    return (100 * F.least(a, b)) >= (percent * F.greatest(a, b))
+def _can_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two sets have enough shingles from a shared one on, if that is the first they share."""
+    return (100 + percent) * F.least(f"{a}left", f"{b}left").cast("long") >= percent * (F.col(f"{a}n").cast("long") + F.col(f"{b}n"))
 
 
 def with_groups(lists: DataFrame, links: DataFrame) -> DataFrame:
     """The lists that hold more than one group, with each member's group so far."""
     grouped = lists.join(connected_components(links), F.col("set_id") == F.col("node"), "left").select(
-        "shingle", "set_id", "n", F.coalesce("component", "set_id").alias("group"))
+        "shingle", "set_id", "n", "left", F.coalesce("component", "set_id").alias("group"))
     open_lists = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     return store(grouped.join(open_lists.select("shingle"), "shingle", "left_semi"), "near_duplicates", "open_lists")
 
@@ -176,8 +185,9 @@ def meet_pivots(lists: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pair each set with the pivots of its lists that are in another group; each turn has other pivots."""
     w = Window.partitionBy("shingle").orderBy(F.xxhash64(F.lit(turn), "set_id"), "set_id")
     pivots = (lists.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= PIVOTS)
-              .select("shingle", F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("group").alias("pivot_group")))
-    met = lists.join(pivots, "shingle").filter((F.col("pivot_group") != F.col("group")) & _fits(F.col("pivot_n"), F.col("n"), percent))
+              .select("shingle", F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("left").alias("pivot_left"),
+                      F.col("group").alias("pivot_group")))
+    met = lists.join(pivots, "shingle").filter((F.col("pivot_group") != F.col("group")) & _can_be_similar("pivot_", "", percent))
     return met.select(F.col("set_id").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
@@ -202,9 +212,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
         found = compare.similar(meet_pivots(open_lists, turn, percent), nearest=True)
         links = found if links is None else links.union(found)
         open_lists = with_groups(lists, links)
-    a, b = (open_lists.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n", "group")]) for x in "ab")
+    a, b = (open_lists.select("shingle", *[F.col(c).alias(f"{x}_{c}") for c in ("set_id", "n", "left", "group")]) for x in "ab")
     rest = (a.join(b, "shingle").filter((F.col("a_set_id") < F.col("b_set_id")) & (F.col("a_group") != F.col("b_group"))
-                                        & _fits(F.col("a_n"), F.col("b_n"), percent))
+                                        & _can_be_similar("a_", "b_", percent))
             .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct())
     links = links.union(compare.similar(rest))
 
