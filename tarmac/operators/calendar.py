@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.timeops import to_local
@@ -80,3 +80,30 @@ def missing_slots(landed: DataFrame, sites: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# How each weather feed names a document's time in its slot: digits to find, and the same as a timestamp.
+SLOT_TIMES = {
+    "analysis": (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3 $4:$5:$6"),
+    "forecast": (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3 $4:$5:$6"),
+    "grid": (r"\A(\d{4})(\d\d)(\d\d)(\d\d)\z", "$1-$2-$3 $4:00:00"),
+}
+
+
+def feed_freshness(runs: DataFrame, landed: DataFrame, max_age_seconds: int) -> DataFrame:
+    """For each run and weather feed, the newest document landed by then, its age, and whether that is too old.
+
+    Landings and runs of a site and feed share one timeline, on which a running
+    maximum carries the newest document time to each run; no run is paired with
+    the landings before it.
+    """
+    document = F.coalesce(*[F.when((F.col("feed") == feed) & F.col("slot").rlike(digits), F.regexp_replace("slot", digits, text)).try_cast("timestamp")
+                            for feed, (digits, text) in SLOT_TIMES.items()])
+    documents = landed.select("site", "feed", F.col("landed_at").alias("at"), document.alias("document")).filter("document IS NOT NULL")
+    asked = runs.select("site", F.explode(F.lit(list(SLOT_TIMES))).alias("feed"), F.col("scored_at").alias("at"), F.struct("run_id", "as_of").alias("run"))
+    up_to_now = Window.partitionBy("site", "feed").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = (asked.unionByName(documents, allowMissingColumns=True)
+              .withColumn("newest_document", F.max("document").over(up_to_now)).filter("run IS NOT NULL"))
+    age = F.unix_seconds("at") - F.unix_seconds("newest_document")
+    return newest.select("run.run_id", "site", F.col("at").alias("scored_at"), "run.as_of", "feed", "newest_document", age.alias("age_seconds"),
+                         F.coalesce(age > max_age_seconds, F.lit(True)).alias("stale"))

@@ -47,8 +47,11 @@ def code_or_missing(c: Column, empty_too: bool = True) -> Column:
     return F.when(cond, F.lit(MISSING_CODE)).otherwise(c)
 
 
-def flatten_archive(raw: DataFrame) -> DataFrame:
-    """One flat departure row per archive entry, repeats included, with the feed's defaults."""
+def flatten_archive(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One flat departure row per archive entry, repeats included, with the feed's defaults.
+
+    Columns named in ``carry`` are kept as they are, after the others.
+    """
     dep = F.col("departure")
     return raw.select(
         "site", "flight_date", "doc_pos", "status",
@@ -61,6 +64,7 @@ def flatten_archive(raw: DataFrame) -> DataFrame:
         F.col("arrival.iataCode").alias("arr_ap_iata_code"),
         code_or_missing(F.col("airline.iataCode")).alias("airline_iata_code"),
         code_or_missing(F.col("flight.iataNumber")).alias("flight_iata_number"),
+        *carry,
     )
 
 
@@ -114,8 +118,11 @@ def flights_within(df: DataFrame, minutes: int = 60, by: Sequence[str] = ("dep_a
     return counted.filter(F.col("_c.home")).drop("_e", "_b", "_c")
 
 
-def flatten_live(raw: DataFrame, sites: DataFrame) -> DataFrame:
-    """One flat row per live entry: lower-case codes, numeric terminal, UTC and local times, delay."""
+def flatten_live(raw: DataFrame, sites: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One flat row per live entry: lower-case codes, numeric terminal, UTC and local times, delay.
+
+    Columns named in ``carry`` are kept as they are, after the others.
+    """
     tz = checked_broadcast(sites.select("site", "tz"))
     x = raw.join(tz, "site", "left")
     sched = parse_instant(F.col("departureTime.scheduledUtc"))
@@ -133,10 +140,11 @@ def flatten_live(raw: DataFrame, sites: DataFrame) -> DataFrame:
         sched.alias("sched_utc"), actual.alias("actual_utc"),
         to_local(sched, F.col("tz")).alias("dep_scheduled"),
         to_local(arrival, F.col("tz")).alias("_arr_local"),
+        *carry,
     )
     return (x.withColumn("arr_scheduled", F.coalesce("_arr_local", "dep_scheduled"))
              .withColumn("dep_delay", delay_minutes("sched_utc", "actual_utc"))
-             .select(*FLAT_LIVE_COLUMNS))
+             .select(*FLAT_LIVE_COLUMNS, *carry))
 
 
 # Largest set of (site, day) documents joined as a broadcast; beyond it the join shuffles.
@@ -175,6 +183,20 @@ def clock_labels(df: DataFrame, sched: str = "dep_scheduled", delay: str = "dep_
     return df.withColumn("ontime", hhmm(sched)).withColumn("delayed", hhmm(late))
 
 
+def route_reliability(flat: DataFrame) -> DataFrame:
+    """Per route: scheduled, flown and cancelled departures, and the mean and 90th percentile delay of those that flew.
+
+    ``flat`` holds one listing per departure. The percentile keeps a count per
+    distinct delay in whole minutes, so a busy route costs no more than a quiet one.
+    """
+    flown = F.col("status") == ARCHIVE_DEPARTED
+    delay = F.when(flown, F.col("dep_delay"))
+    return flat.groupBy("dep_ap_iata_code", "arr_ap_iata_code").agg(
+        F.count(F.lit(1)).alias("scheduled"), F.count_if(flown).alias("flown"),
+        F.count_if(F.lower("status") == "cancelled").alias("cancelled"),
+        F.avg(delay).alias("mean_delay"), F.percentile(delay, 0.9).alias("p90_delay"))
+
+
 def status_changes(flat: DataFrame) -> DataFrame:
     """Per live departure: number of fetches, first and last status, and whether it ever changed.
 

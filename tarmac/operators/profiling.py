@@ -40,6 +40,8 @@ VISIBILITY_PERCENTILE = 0.125
 GUSTS_PERCENTILE = 0.85
 APPROX_ACCURACY = 10000
 Z95 = 1.96
+# Column pairs correlated in one aggregate; more would pass the 100 fields up to which Spark compiles it.
+PAIRS_AT_ONCE = 9
 
 SUMMARY_COLUMNS = ["column", "count", "mean", "std", "min", "q25", "q50", "q75", "max",
                    "distinct", "top", "freq"]
@@ -224,22 +226,24 @@ def pair_density(df: DataFrame, features: Sequence[str] = PAIR_FEATURES, target:
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present.
 
-    Each row is expanded into the fixed list of column pairs and grouped by
-    pair; partial aggregation folds every pair to one small buffer per
-    partition before the shuffle, so the shuffle carries a few hundred rows
-    whatever the table size. ``regr_sxy / sqrt(regr_sxx * regr_syy)`` with
+    Pairs are dealt into groups of ``PAIRS_AT_ONCE``; each row is expanded once
+    per group, and partial aggregation folds a group to one small buffer per
+    partition before the shuffle. ``regr_sxy / sqrt(regr_sxx * regr_syy)`` with
     ``try_divide`` gives NULL for zero variance or fewer than two rows.
     """
     vals = [(wind_ordinal(c).cast("double") if c == TEXT_ANALYSIS_COLUMN else numeric_value(df, c))
             for c in columns]
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    v = F.array(*vals)
-    pair_list = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
-    long = (df.select(v.alias("_v"), F.explode(pair_list).alias("_p"))
-              .select(F.col("_p.i").alias("i"), F.col("_p.j").alias("j"),
-                      F.col("_v")[F.col("_p.i")].alias("a"), F.col("_v")[F.col("_p.j")].alias("b")))
-    r = F.try_divide(F.regr_sxy("b", "a"), F.sqrt(F.regr_sxx("b", "a") * F.regr_syy("b", "a")))
-    per_pair = long.groupBy("i", "j").agg(r.alias("r"))
+    pairs += [(-1, -1)] * (-len(pairs) % PAIRS_AT_ONCE)
+    slots = range(PAIRS_AT_ONCE)
+    # The first and the second column of the pair that each group has in a slot.
+    first, second = ([F.get(F.lit([p[side] for p in pairs[k::PAIRS_AT_ONCE]]), F.col("_g")) for k in slots] for side in (0, 1))
+    long = (df.select(F.array(*vals).alias("_v"), F.explode(F.lit(list(range(len(pairs) // PAIRS_AT_ONCE)))).alias("_g"))
+              .select("_g", *[F.get("_v", at[k]).alias(f"{x}{k}") for x, at in (("a", first), ("b", second)) for k in slots]))
+    r = [F.try_divide(F.regr_sxy(f"b{k}", f"a{k}"), F.sqrt(F.regr_sxx(f"b{k}", f"a{k}") * F.regr_syy(f"b{k}", f"a{k}"))) for k in slots]
+    per_group = long.groupBy("_g").agg(*[r[k].alias(f"r{k}") for k in slots])
+    per_pair = per_group.select(F.inline(F.array(*[F.struct(first[k].alias("i"), second[k].alias("j"), F.col(f"r{k}").alias("r")) for k in slots]))
+                                ).filter("i >= 0")
     names = F.array(*[F.lit(c) for c in columns])
     both = per_pair.select(F.explode(F.array(
         F.struct(names[F.col("i")].alias("x"), names[F.col("j")].alias("y"), F.col("r")),

@@ -65,3 +65,23 @@ def airport_dimension(live_raw: DataFrame) -> DataFrame:
                      .filter(F.col("code").isNotNull() & F.col("name").isNotNull())
                      .distinct())
     return dense_position(pairs, [F.col("name"), F.col("code")]).select("position", "code", "name")
+
+
+def board_accuracy(board: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per site and day, how far the published delays were from those of the flights that departed.
+
+    ``board`` comes from :func:`distinct_boards`, ``listings`` are each day's
+    latest. A published delay of half a day or more means an early departure.
+    Flights without a number can't be matched and are left out.
+    """
+    early = F.col("delay") >= MINUTES_PER_DAY // 2
+    predicted = board.filter("flight_number != '0'").select(
+        "site", "date", "airport", "flight_number", F.when(early, F.col("delay") - MINUTES_PER_DAY).otherwise(F.col("delay")).alias("predicted"))
+    departed = listings.filter("status = 'departed' AND sched_utc IS NOT NULL AND dep_delay IS NOT NULL")
+    actual = departed.groupBy("site", F.col("flight_date").alias("date"), F.col("arr_ap_iata_code").alias("airport"),
+                              F.col("flight_iata_number").alias("flight_number")).agg(
+        F.min_by("dep_delay", F.struct("sched_utc", "doc_pos")).alias("actual"))
+    error = F.col("predicted") - F.col("actual")
+    return predicted.join(actual, ["site", "date", "airport", "flight_number"], "left").groupBy("site", "date").agg(
+        F.count(F.lit(1)).alias("predictions"), F.count("actual").alias("matched"),
+        F.avg(F.abs(error)).alias("mae"), F.avg(error * error).alias("mse"), F.avg(error).alias("bias"))

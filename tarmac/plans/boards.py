@@ -16,7 +16,7 @@ from tarmac.operators import model as M
 from tarmac.operators import timetable as TT
 from tarmac.operators import weather as WE
 from tarmac.operators.features import with_local_hour
-from tarmac.plans.departures import latest_flight_date
+from tarmac.plans.departures import latest_flight_date, latest_live_listings
 from tarmac.plans.model import MATRIX_COLUMNS, model_inputs
 from tarmac.session import new_run_dir
 from tarmac.sources import store
@@ -66,6 +66,11 @@ def day_timetable(spark: SparkSession, data_dir: str, site: str | None = None, a
     return TT.day_timetable(board, site, date)
 
 
+def published_board_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the published delay predictions against the flights' real delays, per site and day."""
+    return TT.board_accuracy(distinct_timetable(spark, data_dir), latest_live_listings(spark, data_dir))
+
+
 def scheduled_flights(spark: SparkSession, data_dir: str, days: Sequence[_dt.date]) -> DataFrame:
     """Scheduled live flights of ``days``: latest document, one listing per departure."""
     latest = FL.latest_documents(FL.flatten_live(read_table(spark, data_dir, "live_flights"),

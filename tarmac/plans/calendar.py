@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +44,9 @@ def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive days and grid hours inside each site's landed range that still have to be fetched."""
     return CA.missing_slots(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "sites"))
+
+
+def weather_feed_freshness(spark: SparkSession, data_dir: str, max_age: _dt.timedelta = _dt.timedelta(hours=24)) -> DataFrame:
+    """Per scoring run and weather feed, the age of the newest landed document; stale beyond ``max_age`` or without any."""
+    return CA.feed_freshness(read_table(spark, data_dir, "scoring_runs"), read_table(spark, data_dir, "landed_files"),
+                             int(max_age.total_seconds()))

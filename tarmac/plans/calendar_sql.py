@@ -58,3 +58,19 @@ x AS (SELECT feed, site,
 SELECT feed, site, slot FROM x
 WHERE NOT EXISTS (SELECT 1 FROM landed_files l WHERE l.feed = x.feed AND l.site = x.site AND l.slot = x.slot)
 """
+
+WEATHER_FEED_FRESHNESS = r"""
+WITH documents AS (
+  SELECT site, feed, landed_at,
+         CASE WHEN feed = 'grid' AND regexp_full_match(slot, '\d{10}') THEN try_strptime(slot, '%Y%m%d%H')
+              WHEN feed IN ('analysis', 'forecast') AND regexp_full_match(slot, '\d{8}T\d{6}') THEN try_strptime(slot, '%Y%m%dT%H%M%S')
+         END AS document
+  FROM landed_files),
+newest AS (
+  SELECT r.run_id, r.site, r.scored_at, r.as_of, f.feed, timezone('UTC', max(d.document)) AS newest_document
+  FROM scoring_runs r CROSS JOIN (VALUES ('analysis'), ('forecast'), ('grid')) f(feed)
+  LEFT JOIN documents d ON d.site = r.site AND d.feed = f.feed AND d.landed_at <= r.scored_at
+  GROUP BY ALL)
+SELECT *, floor(epoch(scored_at) - epoch(newest_document))::BIGINT AS age_seconds, coalesce(age_seconds > 86400, true) AS stale
+FROM newest
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import schemas
+from tarmac.operators import documents as DO
 from tarmac.operators import flights as FL
 from tarmac.operators import timetable as TT
 from tarmac.operators.features import departed_archive, departed_live
@@ -85,6 +86,18 @@ def timetable_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "flight_iata_number", "ontime", "delayed")
 
 
+def route_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each route, how many scheduled departures flew or were cancelled, and how late those that flew left."""
+    return FL.route_reliability(dedupe_codeshares(spark, data_dir))
+
+
+def ingest_departure_documents(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Flat departure rows of all downloaded files; unreadable files are written to ``quarantine_dir``, which must be new."""
+    documents = read_table(spark, data_dir, "departure_documents")
+    DO.unreadable_files(documents).write.parquet(quarantine_dir or new_run_dir(spark, "unreadable_departure_files"))
+    return DO.departures_in_files(documents, read_table(spark, data_dir, "sites"))
+
+
 def live_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each live departure's status evolves across fetches."""
     return FL.status_changes(_live(spark, data_dir))

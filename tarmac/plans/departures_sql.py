@@ -100,6 +100,15 @@ SELECT dep_ap_iata_code, sched_utc, arr_ap_iata_code, count(*)::BIGINT AS fetche
 FROM per_fetch GROUP BY dep_ap_iata_code, sched_utc, arr_ap_iata_code
 """
 
+ROUTE_RELIABILITY = f"""
+SELECT dep_ap_iata_code, arr_ap_iata_code, count(*)::BIGINT AS scheduled,
+       count(*) FILTER (status = 'active')::BIGINT AS flown,
+       count(*) FILTER (lower(status) = 'cancelled')::BIGINT AS cancelled,
+       avg(dep_delay) FILTER (status = 'active') AS mean_delay,
+       quantile_cont(dep_delay::DOUBLE, 0.9) FILTER (status = 'active') AS p90_delay
+FROM ({DEDUPED_ARCHIVE}) GROUP BY dep_ap_iata_code, arr_ap_iata_code
+"""
+
 AIRPORT_DIMENSION = """
 WITH pairs AS (
   SELECT DISTINCT lower(flightLegIdentifier.arrivalAirportIata) AS code, arrivalAirportEnglish AS name

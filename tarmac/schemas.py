@@ -91,6 +91,13 @@ LANDED_FILES = _struct(
     ("feed", S), ("site", S), ("slot", S), ("landed_at", T.TimestampType()), ("n_bytes", L)
 )
 
+SCORING_RUNS = _struct(("run_id", L), ("site", S), ("scored_at", T.TimestampType()), ("as_of", T.DateType()))
+
+# Departure files as downloaded, with the JSON text in ``body``.
+DEPARTURE_DOCUMENTS = _struct(
+    ("file", S), ("feed", S), ("site", S), ("flight_date", T.DateType()), ("landed_at", T.TimestampType()), ("body", S)
+)
+
 TABLES: dict[str, T.StructType] = {
     "airports": AIRPORTS,
     "sites": SITES,
@@ -102,6 +109,8 @@ TABLES: dict[str, T.StructType] = {
     "model_runs": MODEL_RUNS,
     "departure_boards": DEPARTURE_BOARDS,
     "landed_files": LANDED_FILES,
+    "scoring_runs": SCORING_RUNS,
+    "departure_documents": DEPARTURE_DOCUMENTS,
 }
 
 # Flat departure rows shared by both feeds after flattening.
