@@ -60,10 +60,10 @@ def history_features(archive_raw: DataFrame, grid: DataFrame, sites: DataFrame)
     the window, across midnight and day documents; flights then meet the
     hourly weather of their origin, local date and hour.
     """
-    flights = with_local_hour(FL.flights_within(departed_archive(archive_raw)))
+    departed = departed_archive(archive_raw)
     weather = weather_by_origin(grid_hourly(grid, sites))
-    joined = flights.join(weather, JOIN_KEYS, "inner")
-    unmatched = (flights.join(weather.select(*JOIN_KEYS), JOIN_KEYS, "left_anti")
+    joined = with_local_hour(FL.flights_within(departed)).join(weather, JOIN_KEYS, "inner")
+    unmatched = (with_local_hour(departed).join(weather.select(*JOIN_KEYS), JOIN_KEYS, "left_anti")
                         .select("dep_ap_iata_code", "dep_scheduled", "arr_ap_iata_code", "flight_iata_number"))
     return feature_rows(joined), unmatched
 
@@ -110,7 +110,7 @@ def daily_features(departed: DataFrame, weather: DataFrame) -> DataFrame:
     return feature_rows(joined, trip_default_zero=True)
 
 
-def utc_window(day: _dt.date, before_days: int = 1, after_days: int = 2) -> tuple[_dt.datetime, _dt.datetime]:
-    """A UTC range that surely covers every local hour of ``day`` in any zone."""
+def utc_window(day: _dt.date, before_days: int = 2, after_days: int = 3) -> tuple[_dt.datetime, _dt.datetime]:
+    """A UTC range that covers every local hour of ``day`` and of the days beside it, in any zone."""
     start = _dt.datetime.combine(day - _dt.timedelta(days=before_days), _dt.time())
     return start, start + _dt.timedelta(days=before_days + after_days)

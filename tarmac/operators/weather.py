@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,9 +191,15 @@ def analysis_order() -> list[Column]:
     return [F.col("fetched_at").desc(), parse_instant(F.col("approved_time")).desc()]
 
 
-def hourly_weather_from_analysis(raw: DataFrame, sites: DataFrame) -> DataFrame:
-    """Hourly analysis weather per site and local hour, each hour from the newest fetch."""
+def hourly_weather_from_analysis(raw: DataFrame, sites: DataFrame,
+                                 within: tuple[_dt.datetime, _dt.datetime] | None = None) -> DataFrame:
+    """Hourly analysis weather per site and local hour, each hour from the newest fetch.
+
+    ``within`` limits the UTC hours, from the first up to before the second.
+    """
     points = pivot_point_series(raw.filter(F.col("kind") == "analysis"))
+    if within:
+        points = points.filter((F.col("valid_utc") >= F.lit(within[0])) & (F.col("valid_utc") < F.lit(within[1])))
     newest = first_per_key(points, ["site", "valid_utc"],
                            [F.col("fetched_at").desc(), parse_instant(F.col("approved_time")).desc()])
     return localize_hours(model_ready_points(newest), sites).select(*HOURLY_COLUMNS, "valid_utc")

@@ -24,8 +24,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_machine_local(path: str) -> bool:
+    """Whether a folder lies in a machine's own file system rather than in a shared store."""
+    return path.startswith(("file:", "/"))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a warehouse sub-folder is set only when none is configured."""
+    """The shared checkpoint folder; a warehouse sub-folder is set only when none is configured.
+
+    On a cluster, a warehouse on the driver's own disk is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -33,6 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if is_machine_local(warehouse) and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share; the warehouse folder "
+                               f"{warehouse} may exist on this machine only")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

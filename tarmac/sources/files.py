@@ -8,29 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac import schemas
 from tarmac.session import use_utc
 
 # NULL marker of staged CSV, so that NULL and the empty string survive a round trip.
 CSV_NULL = "\\N"
 
-DOCUMENT_ARRAYS = {"archive": ("data", schemas.ARCHIVE_DOCUMENT), "live": ("flights", schemas.LIVE_DOCUMENT)}
 
+def read_departure_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Downloaded departure files under ``path``, each with its whole text as ``body``.
 
-def read_departure_documents(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Scan every ``*.json`` day document in ``path`` and emit one row per listed flight.
-
-    Documents are read with the feed's declared schema; a document without
-    its flight array yields no rows. ``doc_file`` and ``doc_pos`` (the
-    position in the document) keep the listing order, which deduplication uses.
+    Files are named ``<feed>/<site>/<flight_date>/<landing time>.json``, with
+    times like ``20240504T101500`` in UTC; a part of another form gives NULL.
     """
     use_utc(spark)
-    field, schema = DOCUMENT_ARRAYS[feed]
-    docs = (spark.read.schema(schema).option("multiLine", True)
-            .option("pathGlobFilter", "*.json").option("recursiveFileLookup", True).json(path)
-            .select(F.col("_metadata.file_name").alias("doc_file"), field))
-    return docs.select("doc_file", F.posexplode(field).alias("doc_pos", "entry")).select(
-        "doc_file", F.col("doc_pos").cast("int"), "entry.*")
+    texts = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").option("recursiveFileLookup", True).text(path)
+    named = texts.select(F.regexp_extract("_metadata.file_path", r"[^/]+/[^/]+/[^/]+/[^/]+\z", 0).alias("file"), F.col("value").alias("body"))
+    part = F.split("file", "/")
+    return named.select("file", F.get(part, 0).alias("feed"), F.get(part, 1).alias("site"), F.get(part, 2).try_cast("date").alias("flight_date"),
+                        F.try_to_timestamp(F.get(part, 3), F.lit("yyyyMMdd'T'HHmmss'.json'")).alias("landed_at"), "body")
 
 
 def read_stage(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from tarmac.operators import model as M
 from tarmac.operators import profiling as P
 from tarmac.operators import timetable as TT
 from tarmac.operators import weather as WE
+from tarmac.session import checkpoint_dir
 
 SITES = [("arn", "Europe/Stockholm", 59.0, 60.0, 17.0, 18.0)]
 
@@ -195,3 +196,16 @@ def test_board_delay_and_search_across_midnight(spark):
     found = TT.search_flights(board, dt.date(2024, 5, 4), 23, 10).collect()
     assert [r.flight_number for r in found] == ["sk2"]
     assert TT.search_flights(board, dt.date(2024, 5, 4), 23, 30, ["LLA"]).count() == 1
+
+
+def test_a_cluster_needs_a_shared_folder():
+    class OnCluster:
+        """Stands in for a session on a cluster without a checkpoint folder."""
+        master, conf = "spark://head:7077", {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}
+        sparkContext = property(lambda self: self)
+
+        def getCheckpointDir(self):
+            return None
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(OnCluster())

@@ -1,32 +1,30 @@
 """Sources and sinks: nested JSON documents, staged JSON Lines and CSV, and the day export."""
 
-import json
 import os
 
 from pyspark.sql import functions as F
 
 from tarmac import schemas
+from tarmac.operators.documents import departures_in_files
 from tarmac.plans import departures
 from tarmac.sources import store
 from tarmac.sources.files import read_departure_documents, read_stage, write_stage
-
-
-def test_archive_documents_with_and_without_flights(spark, scratch):
-    # Two made-up day documents; the second has no flight array and yields no rows.
-    docs = os.path.join(scratch, "docs")
-    os.makedirs(docs)
-    entry = {"status": "active", "departure": {"iataCode": "arn", "delay": 3, "scheduledTime": "2024-05-04T10:15:00.000",
-                                               "terminal": "5", "gate": "F1"},
-             "arrival": {"iataCode": "lla", "scheduledTime": "2024-05-04T11:30:00.000"},
-             "airline": {"iataCode": "sk"}, "flight": {"iataNumber": "sk1"}}
-    with open(os.path.join(docs, "2024-05-04.json"), "w") as f:
-        json.dump({"data": [entry, dict(entry, status="cancelled")]}, f)
-    with open(os.path.join(docs, "2024-05-05.json"), "w") as f:
-        json.dump({"error": "no data"}, f)
-    rows = read_departure_documents(spark, docs, "archive").orderBy("doc_pos").collect()
-    assert [(r.doc_file, r.doc_pos, r.status) for r in rows] == [("2024-05-04.json", 0, "active"),
-                                                                  ("2024-05-04.json", 1, "cancelled")]
-    assert rows[0].departure.delay == 3
+from tarmac.sources.tables import read_table
+
+
+def test_landed_files_give_the_departures_of_the_table(spark, small, scratch):
+    table = spark.read.parquet(os.path.join(small, "departure_documents.parquet"))
+    for r in table.filter("body IS NOT NULL").collect():
+        path = os.path.join(scratch, "landed", r.file)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(r.body)
+    landed = read_departure_documents(spark, os.path.join(scratch, "landed"))
+    assert landed.select("file", "feed", "site", "flight_date", "body").exceptAll(table.select("file", "feed", "site", "flight_date", "body")).isEmpty()
+    sites = read_table(spark, small, "sites")
+    columns = [c for c in departures_in_files(table, sites).columns if c != "landed_at"]
+    got, want = (departures_in_files(d, sites).select(columns) for d in (landed, table))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
 
 
 def test_stage_round_trips(spark, small, scratch):
