@@ -1,9 +1,11 @@
 """Score texts with a masked language model trained on the corpus itself.
 
 A small network sees the two words before and the two after a hidden word and
-predicts it. Words are hashed into a fixed vocabulary. The network tells a
-word's class: each frequent word is one of its own, the others share some; the
-word's share of its class comes from counts over the whole corpus. The sum of
+predicts it. The network tells a word's class: each frequent word is one of its
+own, the others share some; the word's share of its class comes from its count
+over the whole corpus. Counts stay in a table with a row for each distinct
+word: tasks get those of the most frequent words, the rest are joined to the
+words of the texts. The sum of
 the log-probabilities of all words, each given its neighbours on both sides,
 is the text's pseudo-likelihood.
 
@@ -14,49 +16,75 @@ averages what they have learned.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.shingles import word_lists
-from tarmac.llm.text import read_corpus
+from tarmac.llm.text import read_corpus, store
 
-VOCABULARY = 2**18
+# Counts of at most this many words, the most frequent ones, are sent to every task.
+SENT_WORDS = 2**18
 OWN_CLASS, SHARED_CLASSES = 96, 32
 CLASSES = OWN_CLASS + SHARED_CLASSES
 REACH = 2
 HIDDEN = 32
 NOTHING = CLASSES
 
+# Added to every count, so that a word the corpus doesn't have isn't impossible.
+UNSEEN = 0.5
+
+
+def _find(table: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands in an ascending table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(table, words), len(table) - 1)
+    return at, table[at] == words
+
 
 @dataclass
 class WordModel:
-    """The class of each hashed word, its log-share of the class, and the network's weights."""
+    """What tasks need: the words with a class of their own, the most frequent words and their log-counts, each class's log-count, and the network's weights."""
 
-    classes: np.ndarray
-    log_share: np.ndarray
+    own: np.ndarray
+    frequent: np.ndarray
+    log_counts: np.ndarray
+    log_totals: np.ndarray
     weights: list[np.ndarray]
 
+    def classes(self, words: np.ndarray) -> np.ndarray:
+        at, found = _find(self.own, words)
+        return np.where(found, at, OWN_CLASS + words % SHARED_CLASSES)
+
     def hidden(self, around: np.ndarray) -> np.ndarray:
         table, bias = self.weights[0], self.weights[1]
         return np.tanh(sum(table[j][around[:, j]] for j in range(2 * REACH)) + bias)
 
-    def log_p(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Log-probability of each word given the classes around it."""
+    def log_p(self, around: np.ndarray, mine: np.ndarray) -> np.ndarray:
+        """Log-probability of each word's class given the classes around it."""
         scores = self.hidden(around) @ self.weights[2] + self.weights[3]
         scores -= scores.max(1, keepdims=True)
-        mine = self.classes[words]
-        return scores[np.arange(len(words)), mine] - np.log(np.exp(scores).sum(1)) + self.log_share[words]
+        return scores[np.arange(len(mine)), mine] - np.log(np.exp(scores).sum(1))
+
+
+@dataclass
+class MaskedModel:
+    """The model that tasks get, and the count ``n`` of every ``word`` of the corpus."""
+
+    words: WordModel
+    counts: DataFrame
 
 
 def _texts(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed words of groups of texts: the words, and each text's number of them."""
     group, size = [], 0
     for words in word_lists(texts):
-        group.append((words % np.uint64(VOCABULARY)).astype(np.int64))
+        group.append(words.view(np.int64))
         size += len(words)
         if size >= 8192:
             yield np.concatenate(group), np.array([len(g) for g in group])
@@ -76,31 +104,31 @@ def _around(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def count_words(documents: DataFrame) -> np.ndarray:
-    """How often each hashed word stands in the corpus."""
+def count_words(documents: DataFrame) -> DataFrame:
+    """How often (``n``) each distinct ``word``, told by its 64-bit hash, stands in the corpus."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(VOCABULARY, np.int64)
         for b in batches:
-            for words, _ in _texts(b["text"]):
-                total += np.bincount(words, minlength=VOCABULARY)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"word": used, "n": total[used]})
-
-    rows = documents.select("text").mapInPandas(run, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(VOCABULARY, np.int64)
-    counts[rows["word"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-def start_model(counts: np.ndarray, seed: int = 3) -> WordModel:
-    classes = OWN_CLASS + np.arange(VOCABULARY) % SHARED_CLASSES
-    frequent = np.argsort(-counts, kind="stable")[:OWN_CLASS]
-    classes[frequent] = np.arange(OWN_CLASS)
-    smoothed = counts + 0.5
-    totals = np.bincount(classes, smoothed, minlength=CLASSES)
+            if len(b):
+                words, n = np.unique(np.concatenate(list(word_lists(b["text"]))), return_counts=True)
+                yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+
+    return documents.select("text").mapInPandas(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def start_model(counts: DataFrame, seed: int = 3) -> WordModel:
+    sizes = counts.groupBy(F.pmod("word", F.lit(SHARED_CLASSES)).cast("int").alias("shared"), "n").agg(F.count("*").alias("words")).toArrow().to_pandas()
+    by_count = sizes.groupby("n")["words"].sum().sort_index(ascending=False).cumsum()
+    sent = by_count.index[by_count <= SENT_WORDS]
+    rows = counts.filter(F.col("n") >= (int(sent.min()) if len(sent) else 2**62)).toArrow().to_pandas().sort_values("word")
+    own = rows.sort_values(["n", "word"], ascending=[False, True])[:OWN_CLASS].sort_values("word")
+
+    totals = np.full(CLASSES, UNSEEN)
+    np.add.at(totals, OWN_CLASS + sizes["shared"].to_numpy(), (sizes["n"] + UNSEEN) * sizes["words"])
+    np.subtract.at(totals, OWN_CLASS + own["word"].to_numpy() % SHARED_CLASSES, own["n"] + UNSEEN)
+    totals[:len(own)] = own["n"] + UNSEEN
     rng = np.random.default_rng(seed)
     weights = [rng.normal(0, 0.1, (2 * REACH, CLASSES + 1, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.1, (HIDDEN, CLASSES)), np.log(totals / totals.sum())]
-    return WordModel(classes, np.log(smoothed / totals[classes]).astype(np.float32), [w.astype(np.float32) for w in weights])
+    return WordModel(own["word"].to_numpy(), rows["word"].to_numpy(), np.log(rows["n"].to_numpy() + UNSEEN), np.log(totals), [w.astype(np.float32) for w in weights])
 
 
 def learn(model: WordModel, groups: Iterator[tuple[np.ndarray, np.ndarray]], every: int, rate: float) -> int:
@@ -111,7 +139,7 @@ def learn(model: WordModel, groups: Iterator[tuple[np.ndarray, np.ndarray]], eve
         at = np.arange(turn % every, len(words), every)
         if not len(at):
             continue
-        classes = model.classes[words]
+        classes = model.classes(words)
         around, target = _around(classes, lengths)[at], classes[at]
         h = model.hidden(around)
         scores = h @ model.weights[2] + model.weights[3]
@@ -128,14 +156,15 @@ def learn(model: WordModel, groups: Iterator[tuple[np.ndarray, np.ndarray]], eve
     return seen
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2, every: int = 4, rate: float = 0.05) -> WordModel:
+def train_masked_model(documents: DataFrame, rounds: int = 2, every: int = 4, rate: float = 0.05) -> MaskedModel:
     """Train on all of ``documents`` (``text``): each round, every text gives one word in ``every``."""
-    model = start_model(count_words(documents))
+    counts = store(count_words(documents), "language_model", "counts")
+    model = start_model(counts)
     for _ in range(rounds):
         held = documents.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own = WordModel(held.value.classes, held.value.log_share, [w.copy() for w in held.value.weights])
+            own = replace(held.value, weights=[w.copy() for w in held.value.weights])
             seen = learn(own, (g for b in batches for g in _texts(b["text"])), every, rate)
             if seen:
                 flat = np.concatenate([w.ravel() for w in own.weights]).astype(np.float64)
@@ -148,30 +177,45 @@ def train_masked_model(documents: DataFrame, rounds: int = 2, every: int = 4, ra
             for w in model.weights:
                 weights.append(flat[at:at + w.size].reshape(w.shape))
                 at += w.size
-            model = WordModel(model.classes, model.log_share, weights)
-    return model
+            model = replace(model, weights=weights)
+    return MaskedModel(model, counts)
 
 
-def score_texts(documents: DataFrame, model: WordModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``n_tokens``, ``log_likelihood`` (summed over all words) and its mean per word for each row of ``documents`` (``doc_id``, ``text``).
 
     A text without words has a likelihood of 0 and no mean. Other columns are ignored.
     """
-    held = documents.sparkSession.sparkContext.broadcast(model)
+    held = documents.sparkSession.sparkContext.broadcast(model.words)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words_of, row = held.value, TaskContext.get().partitionId() << 40
         for b in batches:
-            sizes, sums = [], []
+            sizes, sums, rare = [], [], []
             for words, lengths in _texts(b["text"]):
-                log_p = held.value.log_p(_around(held.value.classes[words], lengths), words)
+                classes = words_of.classes(words)
+                at, known = _find(words_of.frequent, words)
+                log_p = words_of.log_p(_around(classes, lengths), classes) - words_of.log_totals[classes]
+                log_p[known] += words_of.log_counts[at[known]]
                 ends = np.concatenate([[0], np.cumsum(log_p, dtype=np.float64)])
                 stops = np.cumsum(lengths)
                 sizes.append(lengths)
                 sums.append(ends[stops] - ends[stops - lengths])
-            yield pd.DataFrame({"doc_id": b["doc_id"], "n_tokens": np.concatenate(sizes or [[]]), "log_likelihood": np.concatenate(sums or [[]])})
-
-    scored = documents.select("doc_id", "text").mapInPandas(run, f"doc_id {dict(documents.dtypes)['doc_id']}, n_tokens bigint, log_likelihood double")
-    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+                others = np.flatnonzero(~known)
+                rare += np.split(words[others], np.searchsorted(others, stops[:-1]))
+            yield pd.DataFrame({"row": row + np.arange(len(b)), "doc_id": b["doc_id"], "n_tokens": np.concatenate(sizes or [[]]),
+                                "log_likelihood": np.concatenate(sums or [[]]), "rare": rare})
+            row += len(b)
+
+    kind = dict(documents.dtypes)["doc_id"]
+    # Stored, as a repeated task could number its rows differently.
+    seen = store(documents.select("doc_id", "text").mapInPandas(
+        run, f"row bigint, doc_id {kind}, n_tokens bigint, log_likelihood double, rare array<bigint>"), "language_model", "texts")
+    rest = (seen.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
+            .groupBy("row").agg(F.sum(F.ln(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("rest")))
+    return (seen.join(rest, "row", "left")
+            .select("doc_id", "n_tokens", (F.col("log_likelihood") + F.coalesce("rest", F.lit(0.0))).alias("log_likelihood"))
+            .withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens"))))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

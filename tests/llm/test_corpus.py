@@ -8,10 +8,11 @@ import re
 import numpy as np
 import pytest
 
+from tarmac.llm import language_model
 from tarmac.llm.contamination import find_contamination
 from tarmac.llm.fingerprints import fingerprint_documents
 from tarmac.llm.language import identify_languages, train_trigrams
-from tarmac.llm.language_model import score_texts, train_masked_model
+from tarmac.llm.language_model import count_words, score_texts, train_masked_model
 from tarmac.llm.licenses import PHRASES, scan_licenses
 from tarmac.llm.near_duplicates import near_duplicates
 from tarmac.llm.packing import best_fit, pack_tokens
@@ -193,6 +194,23 @@ def test_language_model_prefers_the_order_it_learned(spark):
     assert (got[2]["n_tokens"], got[2]["log_likelihood"], got[2]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+@pytest.mark.parametrize("sent", [0, 2**18])
+def test_every_word_keeps_its_own_count(spark, monkeypatch, sent):
+    monkeypatch.setattr(language_model, "SENT_WORDS", sent)
+    texts = [" ".join(f"w{i}" for i in range(k, 300_000, 30)) for k in range(30)] + ["w7 " * 50 + "w8"]
+    docs = corpus(spark, texts)
+    counts = count_words(docs)
+    assert counts.count() == 300_000 and counts.agg({"n": "sum"}).first()[0] == 300_051
+    model = language_model.MaskedModel(language_model.start_model(counts), counts)
+    # Alone in a text, words differ by their class and their count only; the start bias makes the class's part cancel.
+    model.words.weights[2][:] = 0
+    got = by_id(score_texts(corpus(spark, ["w7", "w8", "w9", "w10", "new", "", None]), model))
+    likelihood = [got[i]["log_likelihood"] for i in range(7)]
+    want = np.log(np.array([51, 2, 1, 1, 0]) + 0.5)
+    assert np.array(likelihood[:5]) - likelihood[2] == pytest.approx(want - want[2], abs=1e-3)
+    assert likelihood[5:] == [0, 0]
+
+
 def test_captures_meet_entries_valid_at_fetch_time(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     changes = [("spam", "bad.example", day(2), True), ("spam", "bad.example", day(5), False), ("spam", "bad.example", day(8), True),
