@@ -131,12 +131,17 @@ def start_model(counts: DataFrame, seed: int = 3) -> WordModel:
     return WordModel(own["word"].to_numpy(), rows["word"].to_numpy(), np.log(rows["n"].to_numpy() + UNSEEN), np.log(totals), [w.astype(np.float32) for w in weights])
 
 
-def learn(model: WordModel, groups: Iterator[tuple[np.ndarray, np.ndarray]], every: int, rate: float) -> int:
-    """Train on one word in ``every`` of each text, hidden in turn; returns the number of words seen."""
+def learn(model: WordModel, groups: Iterator[tuple[np.ndarray, np.ndarray]], turn: int, rounds: int, rate: float) -> int:
+    """Train on one word in ``rounds`` of each text, other ones in each ``turn``; returns the number of words seen.
+
+    Places count from the start of a word's own text, so the turns share out
+    the words alike however texts are grouped.
+    """
     squares = [np.full_like(w, 1e-6) for w in model.weights]
     seen = 0
-    for turn, (words, lengths) in enumerate(groups):
-        at = np.arange(turn % every, len(words), every)
+    for words, lengths in groups:
+        places = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at = np.flatnonzero(places % rounds == turn)
         if not len(at):
             continue
         classes = model.classes(words)
@@ -156,16 +161,16 @@ def learn(model: WordModel, groups: Iterator[tuple[np.ndarray, np.ndarray]], eve
     return seen
 
 
-def train_masked_model(documents: DataFrame, rounds: int = 2, every: int = 4, rate: float = 0.05) -> MaskedModel:
-    """Train on all of ``documents`` (``text``): each round, every text gives one word in ``every``."""
+def train_masked_model(documents: DataFrame, rounds: int = 2, rate: float = 0.05) -> MaskedModel:
+    """Train on all of ``documents`` (``text``): every word is hidden and predicted once, in one of the rounds."""
     counts = store(count_words(documents), "language_model", "counts")
     model = start_model(counts)
-    for _ in range(rounds):
+    for turn in range(rounds):
         held = documents.sparkSession.sparkContext.broadcast(model)
 
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pd.DataFrame], turn: int = turn) -> Iterator[pd.DataFrame]:
             own = replace(held.value, weights=[w.copy() for w in held.value.weights])
-            seen = learn(own, (g for b in batches for g in _texts(b["text"])), every, rate)
+            seen = learn(own, (g for b in batches for g in _texts(b["text"])), turn, rounds, rate)
             if seen:
                 flat = np.concatenate([w.ravel() for w in own.weights]).astype(np.float64)
                 yield pd.DataFrame({"i": np.arange(len(flat)), "w": flat * seen, "n": seen})

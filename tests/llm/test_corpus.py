@@ -189,11 +189,17 @@ def test_language_model_prefers_the_order_it_learned(spark):
     rng = random.Random(7)
     shuffled = " ".join(rng.sample(texts[0].split(), 400))
     docs = corpus(spark, texts)
-    got = by_id(score_texts(corpus(spark, [texts[0], shuffled, None]), train_masked_model(docs, every=1)))
+    got = by_id(score_texts(corpus(spark, [texts[0], shuffled, None]), train_masked_model(docs)))
     assert got[0]["mean_log_likelihood"] > got[1]["mean_log_likelihood"] + 0.5
     assert (got[2]["n_tokens"], got[2]["log_likelihood"], got[2]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_words_at_every_place_are_learned(spark):
+    docs = corpus(spark, ["one two three four " * 100] * 60)
+    mean = score_texts(docs, train_masked_model(docs)).first()["mean_log_likelihood"]
+    assert mean > np.log(1 / 4) + 0.1
+
+
 @pytest.mark.parametrize("sent", [0, 2**18])
 def test_every_word_keeps_its_own_count(spark, monkeypatch, sent):
     monkeypatch.setattr(language_model, "SENT_WORDS", sent)
