@@ -53,10 +53,9 @@ class TrigramModel:
         return counts @ self.log_p * (min(n, MAX_TRIGRAMS) / n) if n else np.zeros(len(self.languages))
 
 
-def train_trigrams(labelled: DataFrame, max_rows: int = 4_000) -> TrigramModel:
-    """Count trigrams per language in at most ``max_rows`` rows of ``labelled`` (``id``, ``text``, ``lang``), taken by a hash of the id."""
-    known = labelled.filter("lang IS NOT NULL AND id IS NOT NULL AND text IS NOT NULL")
-    ids = known.select("id").orderBy(F.xxhash64(F.lit("language"), "id"), "id").limit(max_rows)
+def train_trigrams(labelled: DataFrame) -> TrigramModel:
+    """Count the trigrams of each language in all rows of ``labelled`` (``text``, ``lang``) that have both."""
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -67,7 +66,7 @@ def train_trigrams(labelled: DataFrame, max_rows: int = 4_000) -> TrigramModel:
             cells = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "cell": cells, "n": total[cells]})
 
-    rows = (known.select("id", "text", "lang").join(F.broadcast(ids), "id", "left_semi").mapInPandas(count, "lang string, cell int, n bigint")
+    rows = (known.select("text", "lang").mapInPandas(count, "lang string, cell int, n bigint")
             .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(rows["lang"].unique())
     counts = np.full((TRIGRAM_CELLS, len(languages) + 1), 0.1)

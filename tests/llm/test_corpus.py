@@ -194,6 +194,11 @@ def test_language_model_prefers_the_order_it_learned(spark):
     assert (got[2]["n_tokens"], got[2]["log_likelihood"], got[2]["mean_log_likelihood"]) == (0, 0.0, None)
 
 
+def test_rare_language_is_learned_from_a_large_corpus(spark):
+    texts = spark.range(40_000).selectExpr("id", "if(id % 20000 = 7, 'zażółć gęślą jaźń', 'plain words here') AS text", "if(id % 20000 = 7, 'pl', 'en') AS lang")
+    assert train_trigrams(texts).languages == ["en", "pl", "und"]
+
+
 def test_words_at_every_place_are_learned(spark):
     docs = corpus(spark, ["one two three four " * 100] * 60)
     mean = score_texts(docs, train_masked_model(docs)).first()["mean_log_likelihood"]
