@@ -1,7 +1,9 @@
 """Fingerprint texts with invertible Bloom lookup tables of paragraph digests.
 
 A table has three rows of cells. Every distinct paragraph of a text (cut at
-line breaks and sentence ends, so that short texts have several) adds its
+line breaks and sentence ends, so that short texts have several, and where long
+at places that its own characters set, so that an edit changes only the pieces
+near it) adds its
 digest to one cell of each row: the cell keeps a count and the XOR of its
 digests. Subtracting two texts' tables cancels the paragraphs they share.
 Cells left with one digest give it away, removing it frees others, and so on
@@ -32,6 +34,11 @@ BROADCAST_BLOCKS = 1_000_000
 
 TALLY = -1
 
+# Paragraphs of more characters are cut further: behind CONTEXT characters whose hash is 0 in the bits of CUT_MASK,
+# and every MOST_CHARS where none are, as in a run of one character.
+LONG_CHARS, MOST_CHARS = 128, 512
+CONTEXT, CUT_MASK = 4, 63
+
 # The low 28 bits of a digest check the other 36, which tells a lone digest from the XOR of several.
 CHECK_BITS = 28
 
@@ -40,10 +47,32 @@ def check_of(digest: Column) -> Column:
     return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND(F.lit(2**CHECK_BITS - 1))
 
 
-def paragraph_digests(text: str) -> Column:
-    """Distinct 64-bit digests of the text's paragraphs; none for a text without any."""
+def cut_long(paragraph: Column) -> Column:
+    """Pieces of a long paragraph, cut where the characters just before have a certain hash."""
+    def pieces(chars: Column, ends: Column) -> Column:
+        return F.transform(F.slice(ends, 2, F.size(ends) - 1),
+                           lambda end, i: F.array_join(F.slice(chars, F.get(ends, i) + 1, end - F.get(ends, i)), ""))
+
+    def cut(chars: Column) -> Column:
+        inner = F.filter(F.sequence(F.lit(CONTEXT), F.size(chars) - 1),
+                         lambda i: F.xxhash64(*[F.get(chars, i - k) for k in range(CONTEXT, 0, -1)]).bitwiseAND(F.lit(CUT_MASK)) == 0)
+        # An array of one gives its element a name, so that it is computed once.
+        return F.get(F.transform(F.array(F.concat(F.array(F.lit(0)), inner, F.array(F.size(chars)))), lambda ends: pieces(chars, ends)), F.lit(0))
+
+    found = F.get(F.transform(F.array(F.split(paragraph, "")), cut), F.lit(0))
+    return F.flatten(F.transform(found, lambda p: F.when(F.char_length(p) > MOST_CHARS, F.regexp_extract_all(p, F.lit(f"(?s).{{1,{MOST_CHARS}}}"), F.lit(0)))
+                                 .otherwise(F.array(p))))
+
+
+def paragraphs_of(text: Column | str) -> Column:
+    """The text's paragraphs, long ones in pieces; none for a text without any."""
     paragraphs = F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda p: p != "")
-    high = F.transform(paragraphs, lambda p: F.shiftleft(F.shiftrightunsigned(F.xxhash64(p), CHECK_BITS), CHECK_BITS))
+    return F.flatten(F.transform(paragraphs, lambda p: F.when(F.char_length(p) > LONG_CHARS, cut_long(p)).otherwise(F.array(p))))
+
+
+def paragraph_digests(text: str) -> Column:
+    """Distinct 64-bit digests of the text's paragraphs."""
+    high = F.transform(paragraphs_of(text), lambda p: F.shiftleft(F.shiftrightunsigned(F.xxhash64(p), CHECK_BITS), CHECK_BITS))
     return F.array_distinct(F.transform(high, lambda k: k.bitwiseOR(check_of(k))))
 
 

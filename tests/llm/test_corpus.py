@@ -10,7 +10,7 @@ import pytest
 
 from tarmac.llm import language_model
 from tarmac.llm.contamination import find_contamination
-from tarmac.llm.fingerprints import fingerprint_documents
+from tarmac.llm.fingerprints import fingerprint_documents, paragraphs_of
 from tarmac.llm.language import identify_languages, train_trigrams
 from tarmac.llm.language_model import count_words, score_texts, train_masked_model
 from tarmac.llm.licenses import PHRASES, scan_licenses
@@ -88,18 +88,37 @@ def test_fingerprints_measure_shared_paragraphs(spark):
     got = by_id(fingerprint_documents(corpus(spark, texts)))
 
     def paragraphs(text):
-        return {p for p in re.split(r"\n+|(?<=[.!?]) +", text) if p}
+        whole = [p for p in re.split(r"\n+|(?<=[.!?]) +", text) if p]
+        pieces = pieces_of[text]
+        assert "".join(pieces) == "".join(whole) and max(map(len, pieces), default=0) <= 512
+        assert set(pieces) >= {p for p in whole if len(p) <= 128}
+        return set(pieces)
+
+    def edit(text, after):
+        quarter = len(text) // 4
+        return text[:len(text) - quarter] + after[:quarter]
+
+    plain = [t or "" for t in texts]
+    plain += [edit(t, after) for t, after in zip(plain, plain[1:] + plain[:1])]
+    pieces_of = {r["text"]: r["pieces"] for r in corpus(spark, plain).select("text", paragraphs_of("text").alias("pieces")).collect()}
 
     for i, text in enumerate(texts):
         text, after = text or "", texts[(i + 1) % len(texts)] or ""
-        quarter = len(text) // 4
-        edited = text[:len(text) - quarter] + after[:quarter]
+        edited = edit(text, after)
         for other, near in ((edited, got[i]["near_edited"]), (after, got[i]["near_next"])):
             a, b = paragraphs(text), paragraphs(other)
             assert near == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
     assert got[len(texts) - 1]["fingerprint"] == got[len(texts) - 2]["fingerprint"]
 
 
+def test_edit_of_text_without_sentence_ends_keeps_most_pieces(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(800)), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(4000)), "word " * 3000]
+    got = by_id(fingerprint_documents(corpus(spark, texts)))
+    # The last text repeats itself: its few distinct pieces stay, but those of the inserted text outnumber them.
+    assert got[0]["near_edited"] > 0.5 and got[1]["near_edited"] > 0.5 and got[2]["near_edited"] > 0
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     rng = random.Random(4)
     texts = list(ODD)
