@@ -7,9 +7,8 @@ near it) adds its
 digest to one cell of each row: the cell keeps a count and the XOR of its
 digests. Subtracting two texts' tables cancels the paragraphs they share.
 Cells left with one digest give it away, removing it frees others, and so on
-until the differing digests are all recovered. Where too many differ for the
-small table, the larger one is read instead; only cells in use are stored, so
-both are made in the same pass.
+until the differing digests are all recovered. The table is large enough for
+long texts; only cells in use are stored, so short ones take little room.
 
 Cells are rows of a DataFrame, grouped where the texts already lie: the only
 large shuffle is the one that puts neighbouring documents side by side.
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.text import read_corpus, small_or_shuffled
 
-# Cells in a row of the small and of the large table. The small one reads about 60 differences, the large one millions.
-TABLE_CELLS = (32, 2**20)
+# Cells in a row of a table.
+TABLE_CELLS = 2**20
 
 # Each row of cells is searched for lone digests this often.
 SWEEPS = 2
@@ -32,7 +31,8 @@ SWEEPS = 2
 BLOCK_IDS = 256
 BROADCAST_BLOCKS = 1_000_000
 
-TALLY = -1
+# The row number of digests that have been recovered.
+FOUND = -1
 
 # Paragraphs of more characters are cut further: behind CONTEXT characters whose hash is 0 in the bits of CUT_MASK,
 # and every MOST_CHARS where none are, as in a run of one character.
@@ -76,61 +76,57 @@ def paragraph_digests(text: str) -> Column:
     return F.array_distinct(F.transform(high, lambda k: k.bitwiseOR(check_of(k))))
 
 
-def cell_of(digest: Column, row: Column | int, cells: Column | int) -> Column:
-    """The cell that a digest takes in one row of a table of ``cells`` (a power of two) per row."""
-    row, cells = (F.lit(x) if isinstance(x, int) else x for x in (row, cells))
-    return F.xxhash64(digest, row).bitwiseAND(cells - 1).cast("int")
+def cell_of(digest: Column, row: Column | int) -> Column:
+    """The cell that a digest takes in one row of a table."""
+    return F.xxhash64(digest, F.lit(row) if isinstance(row, int) else row).bitwiseAND(F.lit(TABLE_CELLS - 1))
 
 
 def tables(digests: DataFrame) -> DataFrame:
-    """Both tables of each text: one row per cell in use, with count and XOR of the own, the edited and the next text."""
+    """The table of each text: one row per cell in use, with count and XOR of the own, the edited and the next text."""
     sides = ("own", "changed", "next")
     tagged = F.expr("concat(" + ", ".join(f"transform({side}, k -> named_struct('side', {i}, 'key', k))" for i, side in enumerate(sides)) + ")")
-    places = F.explode(F.array(*[F.struct(F.lit(c).alias("cells"), F.lit(r).alias("row")) for c in TABLE_CELLS for r in range(3)]))
     entries = (digests.select("block", "at", F.explode(tagged).alias("entry")).select("block", "at", "entry.*")
-               .select("*", places.alias("place")).select("block", "at", "side", "key", "place.*")
-               .withColumn("cell", cell_of(F.col("key"), F.col("row"), F.col("cells"))))
+               .select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("row"))
+               .withColumn("cell", cell_of(F.col("key"), F.col("row"))))
     sums = []
     for i, side in enumerate(sides):
         mine = F.col("side") == i
         sums += [F.sum(mine.cast("long")).alias(f"{side}_n"), F.bit_xor(F.when(mine, F.col("key")).otherwise(F.lit(0).cast("long"))).alias(f"{side}_key")]
-    return entries.groupBy("block", "at", "cells", "row", "cell").agg(*sums)
+    return entries.groupBy("block", "at", "row", "cell").agg(*sums)
 
 
 def sweep(cells: DataFrame, row: int) -> DataFrame:
-    """Take every digest that is alone in a cell of ``row`` out of the other two rows, and count it in the pair's tally.
+    """Take every digest that is alone in a cell of ``row`` out of the other two rows, and keep it as found.
 
     A digest has one cell in a row, so none is taken twice.
     """
     lone = (F.col("row") == row) & (F.abs("n") == 1) & (F.col("key").bitwiseAND(F.lit(2**CHECK_BITS - 1)) == check_of(F.col("key")))
-    others = [F.struct(F.lit(r).alias("row"), cell_of(F.col("key"), r, F.col("cells")).alias("cell"), (-F.col("n")).alias("n"), F.col("key").alias("key"))
+    others = [F.struct(F.lit(r).alias("row"), cell_of(F.col("key"), r).alias("cell"), (-F.col("n")).alias("n"), F.col("key").alias("key"))
               for r in range(3) if r != row]
-    tally = F.struct(F.lit(TALLY).alias("row"), F.lit(0).alias("cell"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("key"))
-    after = F.when(lone, F.array(*others, tally)).otherwise(F.array(F.struct("row", "cell", "n", "key")))
-    return (cells.select("block", "at", "cells", "pair", F.explode(after).alias("x")).select("block", "at", "cells", "pair", "x.*")
-            .groupBy("block", "at", "cells", "pair", "row", "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"))
+    found = F.struct(F.lit(FOUND).alias("row"), F.col("key").alias("cell"), F.col("n").alias("n"), F.col("key").alias("key"))
+    after = F.when(lone, F.array(*others, found)).otherwise(F.array(F.struct("row", "cell", "n", "key")))
+    return (cells.select("block", "at", "pair", F.explode(after).alias("x")).select("block", "at", "pair", "x.*")
+            .groupBy("block", "at", "pair", "row", "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"))
             .filter("n != 0 OR key != 0"))
 
 
 def likeness(different: Column, n_a: Column, n_b: Column) -> Column:
     """Share of two texts' paragraphs that both have: 1 for equal sets (two empty ones too), 0 for disjoint ones."""
     total = n_a + n_b
-    return F.when(total == 0, 1.0).otherwise(F.greatest(1 - F.coalesce(different, total) / total, F.lit(0.0)))
+    return F.when(total == 0, 1.0).otherwise(F.greatest(1 - F.when(different >= 0, different).otherwise(total) / total, F.lit(0.0)))
 
 
 def compare(digests: DataFrame) -> DataFrame:
-    """Per text: its small table and the edited one as text, and how many digests differ from the edited and the next text.
+    """Per text: its table and the edited one as text, and the digests that only one of it and the edited or the next text has.
 
-    A number is null if the differences stay hidden in the large table too.
+    Digests are null if some stay hidden in the table.
     """
-    small = F.col("cells") == TABLE_CELLS[0]
     kept = [F.struct(F.lit(pair).alias("pair"), (F.col("own_n") - F.col(f"{side}_n")).alias("n"), F.col("own_key").bitwiseXOR(F.col(f"{side}_key")).alias("key"))
             for pair, side in ((0, "changed"), (1, "next"))]
-    # The small tables themselves travel along as pairs of their own, which no sweep touches.
-    own = [F.when(small, F.struct(F.lit(pair).alias("pair"), F.col(f"{side}_n").alias("n"), F.col(f"{side}_key").alias("key")))
-           for pair, side in ((2, "own"), (3, "changed"))]
-    cells = (tables(digests).select("block", "at", "cells", "row", "cell", F.explode(F.array_compact(F.array(*kept, *own))).alias("x"))
-             .select("block", "at", "cells", "x.pair", F.when(F.col("x.pair") < 2, F.col("row")).otherwise(F.col("row") + 3).alias("row"), "cell", "x.n", "x.key")
+    # The tables themselves travel along as pairs of their own, which no sweep touches.
+    own = [F.struct(F.lit(pair).alias("pair"), F.col(f"{side}_n").alias("n"), F.col(f"{side}_key").alias("key")) for pair, side in ((2, "own"), (3, "changed"))]
+    cells = (tables(digests).select("block", "at", "row", "cell", F.explode(F.array(*kept, *own)).alias("x"))
+             .select("block", "at", "x.pair", F.when(F.col("x.pair") < 2, F.col("row")).otherwise(F.col("row") + 3).alias("row"), "cell", "x.n", "x.key")
              .filter("n != 0 OR key != 0"))
     for _ in range(SWEEPS):
         for row in range(3):
@@ -138,16 +134,13 @@ def compare(digests: DataFrame) -> DataFrame:
     found = []
     for pair, name in ((0, "edited"), (1, "next")):
         here = F.col("pair") == pair
-        for size in TABLE_CELLS:
-            at = here & (F.col("cells") == size)
-            left = F.count_if(at & (F.col("row") != TALLY))
-            found.append(F.when(left == 0, F.coalesce(F.sum(F.when(at & (F.col("row") == TALLY), F.col("n"))), F.lit(0))).alias(f"{name}_{size}"))
-    cell = F.struct("row", "cell", F.concat_ws(":", F.hex("cell"), F.hex("n"), F.hex("key")).alias("text"))
+        left = F.count_if(here & (F.col("row") != FOUND))
+        found.append(F.when(left == 0, F.array_sort(F.collect_list(F.when(here & (F.col("row") == FOUND), F.col("key"))))).alias(f"{name}_differences"))
+    number = (F.col("row") - 3) * TABLE_CELLS + F.col("cell")
+    cell = F.struct(number.alias("number"), F.concat_ws(":", F.hex(number), F.hex("n"), F.hex("key")).alias("text"))
     lists = [F.array_join(F.array_sort(F.collect_list(F.when(F.col("pair") == pair, cell)))["text"], ",").alias(name)
              for pair, name in ((2, "fingerprint"), (3, "edited_fingerprint"))]
-    return (cells.groupBy("block", "at").agg(*found, *lists)
-            .select("block", "at", "fingerprint", "edited_fingerprint",
-                    *[F.coalesce(*[f"{name}_{size}" for size in TABLE_CELLS]).alias(f"{name}_differs") for name in ("edited", "next")]))
+    return cells.groupBy("block", "at").agg(*found, *lists)
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
@@ -187,9 +180,10 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     The edited text has its last quarter (``floor(n_chars / 4)`` code points)
     replaced by the first as many, or all, of the next document by ``doc_id``.
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and
-    ``edited_fingerprint`` (the used cells of the small tables: number, count
-    and XOR in hexadecimal, row by row), ``near_edited`` and ``near_next`` (0 to
-    1). A null text counts as empty; empty texts have empty fingerprints.
+    ``edited_fingerprint`` (the used cells of the tables: number, count and XOR
+    in hexadecimal, row by row), ``edited_differences`` and ``next_differences``
+    (the digests that only one of both texts has), and ``near_edited`` and
+    ``near_next`` (0 to 1), which follow from them. A null text counts as empty; empty texts have empty fingerprints.
     Repeated rows each get a row; a row without ``doc_id`` has no successor but
     the next such row. Other columns are ignored.
     """
@@ -204,12 +198,13 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     sizes = digests.select("block", "at", "doc_id", "n_chars", "edited_sha256", *[F.size(c).alias(f"n_{c}") for c in ("own", "changed", "next")])
     compared = compare(digests.select("block", "at", "own", "changed", "next"))
     # Texts whose tables cancel entirely have no cell left, and so no row.
-    differs = {name: F.when(F.col("any_left").isNull(), 0).otherwise(F.col(f"{name}_differs")) for name in ("edited", "next")}
+    differs = {name: F.when(F.col("any_left").isNull(), F.array().cast("array<bigint>")).otherwise(F.col(f"{name}_differences")) for name in ("edited", "next")}
     return sizes.join(compared.withColumn("any_left", F.lit(True)), ["block", "at"], "left").select(
         "doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
         F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"),
-        likeness(differs["edited"], F.col("n_own"), F.col("n_changed")).alias("near_edited"),
-        likeness(differs["next"], F.col("n_own"), F.col("n_next")).alias("near_next"))
+        *[found.alias(f"{name}_differences") for name, found in differs.items()],
+        likeness(F.size(differs["edited"]), F.col("n_own"), F.col("n_changed")).alias("near_edited"),
+        likeness(F.size(differs["next"]), F.col("n_own"), F.col("n_next")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,18 @@ def test_edit_of_text_without_sentence_ends_keeps_most_pieces(spark):
     assert got[0]["near_edited"] > 0.5 and got[1]["near_edited"] > 0.5 and got[2]["near_edited"] > 0
 
 
+def test_stored_fingerprints_tell_many_differences(spark):
+    texts = ["\n".join(f"line {i} of {k}" for i in range(600)) for k in range(2)]
+    row = fingerprint_documents(corpus(spark, texts)).first()
+
+    def digests(fingerprint):
+        cells = [cell.split(":") for cell in fingerprint.split(",")]
+        return {int(key, 16) - (int(key, 16) >> 63 << 64) for _, n, key in cells if int(n, 16) == 1}
+
+    assert len(row["edited_differences"]) > 200
+    assert digests(row["fingerprint"]) ^ digests(row["edited_fingerprint"]) == set(row["edited_differences"])
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     rng = random.Random(4)
     texts = list(ODD)
