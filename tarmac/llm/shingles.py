@@ -20,10 +20,11 @@ _SHINGLE_BASE = 0xC2B2AE3D27D4EB4F
 
 
 @functools.cache
-def _byte_values() -> np.ndarray:
-    """A random odd-free 64-bit value for each byte, with A-Z folded onto a-z."""
+def _byte_values(fold: bool) -> np.ndarray:
+    """A random odd-free 64-bit value for each byte, with A-Z folded onto a-z if asked for."""
     values = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -42,7 +43,7 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def _words(data: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _words(data: np.ndarray, separators: bytes, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and its 64-bit value."""
     inside = np.ones(256, bool)
     inside[list(separators)] = False
@@ -53,7 +54,7 @@ def _words(data: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]
         size *= 2
     with np.errstate(over="ignore"):
         up, down = _powers(_WORD_BASE, size), _powers(pow(_WORD_BASE, -1, 2**64), size)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values()[data] * up[:len(data)])])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_byte_values(fold)[data] * up[:len(data)])])
         return starts, mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -62,7 +63,7 @@ def word_hashes(text: bytes, separators: bytes = SPACES) -> np.ndarray:
     return _words(np.frombuffer(text, np.uint8), separators)[1]
 
 
-def _mixed(words: np.ndarray, width: int) -> np.ndarray:
+def run_values(words: np.ndarray, width: int) -> np.ndarray:
     """The value of the ``width`` words from each position on."""
     n = max(len(words) - width + 1, 0)
     with np.errstate(over="ignore"):
@@ -72,15 +73,18 @@ def _mixed(words: np.ndarray, width: int) -> np.ndarray:
         return mix(total)
 
 
-def _blocks(texts: Sequence[str | None], separators: bytes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word values of texts hashed together, about ``size`` bytes at a time, and where each text's words start and end."""
+def word_blocks(texts: Sequence[str | None], separators: bytes = SPACES, size: int = 1 << 20, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word values of texts hashed together, about ``size`` bytes at a time, and where each text's words start and end.
+
+    A-Z count as a-z unless ``fold`` is off.
+    """
     group: list[bytes] = []
     held = 0
     for i, text in enumerate(texts):
         group.append((text or "").encode("utf-8", "replace"))
         held += len(group[-1])
         if held >= size or i + 1 == len(texts):
-            starts, words = _words(np.frombuffer(b"\n".join(group), np.uint8), separators)
+            starts, words = _words(np.frombuffer(b"\n".join(group), np.uint8), separators, fold)
             ends = np.cumsum([len(x) + 1 for x in group])
             yield words, np.concatenate([[0], np.searchsorted(starts, ends)])
             group, held = [], 0
@@ -88,7 +92,7 @@ def _blocks(texts: Sequence[str | None], separators: bytes, size: int) -> Iterat
 
 def word_lists(texts: Sequence[str | None], separators: bytes = SPACES, block: int = 1 << 20) -> Iterator[np.ndarray]:
     """The values of each text's words, in order."""
-    for words, at in _blocks(texts, separators, block):
+    for words, at in word_blocks(texts, separators, block):
         for a, b in zip(at[:-1], at[1:]):
             yield words[a:b]
 
@@ -98,7 +102,7 @@ def shingle_sets(texts: Sequence[str | None], width: int, separators: bytes = SP
 
     A text with fewer words is one shingle, one without words has none.
     """
-    for words, at in _blocks(texts, separators, block):
-        values = _mixed(words, width)
+    for words, at in word_blocks(texts, separators, block):
+        values = run_values(words, width)
         for a, b in zip(at[:-1], at[1:]):
-            yield np.unique(values[a:b - width + 1]) if b - a >= width else _mixed(words[a:b], b - a) if b > a else words[:0]
+            yield np.unique(values[a:b - width + 1]) if b - a >= width else run_values(words[a:b], b - a) if b > a else words[:0]
