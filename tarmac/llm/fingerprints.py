@@ -1,176 +1,181 @@
 """Fingerprint texts with invertible Bloom lookup tables of paragraph digests.
 
-A table has three rows of cells. Every distinct paragraph of a text (cut at
-line breaks and sentence ends, so that short texts have several, and where long
-at places that its own characters set, so that an edit changes only the pieces
-near it) adds its
-digest to one cell of each row: the cell keeps a count and the XOR of its
-digests. Subtracting two texts' tables cancels the paragraphs they share.
-Cells left with one digest give it away, removing it frees others, and so on
-until the differing digests are all recovered. The table is large enough for
-long texts; only cells in use are stored, so short ones take little room.
-
-Cells are rows of a DataFrame, grouped where the texts already lie: the only
-large shuffle is the one that puts neighbouring documents side by side.
+A text is cut into paragraphs: at line breaks and sentence ends, so that short
+texts have several, and where long at places that its own letters set, so that
+an edit changes only the pieces near it. A table has three rows of cells, the
+more the longer the text. Every distinct paragraph adds its digest to one cell
+of each row, which keeps a count and the XOR of its digests.
+
+Subtracting two texts' tables cancels the paragraphs they share. Cells left
+with one digest give it away, removing it frees others, and so on until the
+differing digests are all recovered. Pairs of texts that differ in too much
+for their tables get larger ones, until nothing stays hidden.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import base64
+import hashlib
+import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from tarmac.llm.text import read_corpus, small_or_shuffled
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-# Cells in a row of a table.
-TABLE_CELLS = 2**20
+from tarmac.llm.shingles import mix
+from tarmac.llm.text import in_slices, read_corpus, small_or_shuffled
 
-# Each row of cells is searched for lone digests this often.
-SWEEPS = 2
+ROWS = 3
 
 # Documents are put side by side in blocks of this many ids; heads of more blocks than the bound are joined by shuffle.
 BLOCK_IDS = 256
 BROADCAST_BLOCKS = 1_000_000
 
-# The row number of digests that have been recovered.
-FOUND = -1
+PARAGRAPHS = re.compile(r"\n+|(?<=[.!?]) +")
 
-# Paragraphs of more characters are cut further: behind CONTEXT characters whose hash is 0 in the bits of CUT_MASK,
-# and every MOST_CHARS where none are, as in a run of one character.
+# Paragraphs of more characters are cut further: before some of the words that follow a vowel, and in scripts without
+# spaces behind one character in sixteen. Pieces of more than MOST_CHARS are cut at that length.
 LONG_CHARS, MOST_CHARS = 128, 512
-CONTEXT, CUT_MASK = 4, 63
+ONE_IN_SIXTEEN = "".join(f"\\u{x}E00-\\u{x}EFF" for x in "3456789ABCF")
+CUTS = re.compile(rf"(?<=[aeiouyаеиоуαειου] )(?=[a-gа-жα-δ])|(?<=[{ONE_IN_SIXTEEN}])")
 
 # The low 28 bits of a digest check the other 36, which tells a lone digest from the XOR of several.
 CHECK_BITS = 28
+LOW = np.uint64(2**CHECK_BITS - 1)
 
 
-def check_of(digest: Column) -> Column:
-    return F.xxhash64(F.shiftrightunsigned(digest, CHECK_BITS)).bitwiseAND(F.lit(2**CHECK_BITS - 1))
-
-
-def cut_long(paragraph: Column) -> Column:
-    """Pieces of a long paragraph, cut where the characters just before have a certain hash."""
-    def pieces(chars: Column, ends: Column) -> Column:
-        return F.transform(F.slice(ends, 2, F.size(ends) - 1),
-                           lambda end, i: F.array_join(F.slice(chars, F.get(ends, i) + 1, end - F.get(ends, i)), ""))
-
-    def cut(chars: Column) -> Column:
-        inner = F.filter(F.sequence(F.lit(CONTEXT), F.size(chars) - 1),
-                         lambda i: F.xxhash64(*[F.get(chars, i - k) for k in range(CONTEXT, 0, -1)]).bitwiseAND(F.lit(CUT_MASK)) == 0)
-        # An array of one gives its element a name, so that it is computed once.
-        return F.get(F.transform(F.array(F.concat(F.array(F.lit(0)), inner, F.array(F.size(chars)))), lambda ends: pieces(chars, ends)), F.lit(0))
-
-    found = F.get(F.transform(F.array(F.split(paragraph, "")), cut), F.lit(0))
-    return F.flatten(F.transform(found, lambda p: F.when(F.char_length(p) > MOST_CHARS, F.regexp_extract_all(p, F.lit(f"(?s).{{1,{MOST_CHARS}}}"), F.lit(0)))
-                                 .otherwise(F.array(p))))
-
-
-def paragraphs_of(text: Column | str) -> Column:
+def paragraphs_of(text: str) -> Iterator[str]:
     """The text's paragraphs, long ones in pieces; none for a text without any."""
-    paragraphs = F.filter(F.split(text, r"\n+|(?<=[.!?]) +"), lambda p: p != "")
-    return F.flatten(F.transform(paragraphs, lambda p: F.when(F.char_length(p) > LONG_CHARS, cut_long(p)).otherwise(F.array(p))))
-
-
-def paragraph_digests(text: str) -> Column:
-    """Distinct 64-bit digests of the text's paragraphs."""
-    high = F.transform(paragraphs_of(text), lambda p: F.shiftleft(F.shiftrightunsigned(F.xxhash64(p), CHECK_BITS), CHECK_BITS))
-    return F.array_distinct(F.transform(high, lambda k: k.bitwiseOR(check_of(k))))
-
-
-def cell_of(digest: Column, row: Column | int) -> Column:
-    """The cell that a digest takes in one row of a table."""
-    return F.xxhash64(digest, F.lit(row) if isinstance(row, int) else row).bitwiseAND(F.lit(TABLE_CELLS - 1))
+    for paragraph in PARAGRAPHS.split(text):
+        for piece in CUTS.split(paragraph) if len(paragraph) > LONG_CHARS else (paragraph,):
+            for at in range(0, len(piece), MOST_CHARS):
+                yield piece[at:at + MOST_CHARS]
 
 
-def tables(digests: DataFrame) -> DataFrame:
-    """The table of each text: one row per cell in use, with count and XOR of the own, the edited and the next text."""
-    sides = ("own", "changed", "next")
-    tagged = F.expr("concat(" + ", ".join(f"transform({side}, k -> named_struct('side', {i}, 'key', k))" for i, side in enumerate(sides)) + ")")
-    entries = (digests.select("block", "at", F.explode(tagged).alias("entry")).select("block", "at", "entry.*")
-               .select("*", F.explode(F.array(*map(F.lit, range(3)))).alias("row"))
-               .withColumn("cell", cell_of(F.col("key"), F.col("row"))))
-    sums = []
-    for i, side in enumerate(sides):
-        mine = F.col("side") == i
-        sums += [F.sum(mine.cast("long")).alias(f"{side}_n"), F.bit_xor(F.when(mine, F.col("key")).otherwise(F.lit(0).cast("long"))).alias(f"{side}_key")]
-    return entries.groupBy("block", "at", "row", "cell").agg(*sums)
+def check_of(digests: np.ndarray) -> np.ndarray:
+    return mix(digests >> np.uint64(CHECK_BITS)) & LOW
 
 
-def sweep(cells: DataFrame, row: int) -> DataFrame:
-    """Take every digest that is alone in a cell of ``row`` out of the other two rows, and keep it as found.
-
-    A digest has one cell in a row, so none is taken twice.
-    """
-    lone = (F.col("row") == row) & (F.abs("n") == 1) & (F.col("key").bitwiseAND(F.lit(2**CHECK_BITS - 1)) == check_of(F.col("key")))
-    others = [F.struct(F.lit(r).alias("row"), cell_of(F.col("key"), r).alias("cell"), (-F.col("n")).alias("n"), F.col("key").alias("key"))
-              for r in range(3) if r != row]
-    found = F.struct(F.lit(FOUND).alias("row"), F.col("key").alias("cell"), F.col("n").alias("n"), F.col("key").alias("key"))
-    after = F.when(lone, F.array(*others, found)).otherwise(F.array(F.struct("row", "cell", "n", "key")))
-    return (cells.select("block", "at", "pair", F.explode(after).alias("x")).select("block", "at", "pair", "x.*")
-            .groupBy("block", "at", "pair", "row", "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"))
-            .filter("n != 0 OR key != 0"))
-
-
-def likeness(different: Column, n_a: Column, n_b: Column) -> Column:
-    """Share of two texts' paragraphs that both have: 1 for equal sets (two empty ones too), 0 for disjoint ones."""
-    total = n_a + n_b
-    return F.when(total == 0, 1.0).otherwise(F.greatest(1 - F.when(different >= 0, different).otherwise(total) / total, F.lit(0.0)))
-
-
-def compare(digests: DataFrame) -> DataFrame:
-    """Per text: its table and the edited one as text, and the digests that only one of it and the edited or the next text has.
-
-    Digests are null if some stay hidden in the table.
+def paragraph_digests(text: str) -> np.ndarray:
+    """Distinct 64-bit digests of the text's paragraphs."""
+    hashed = b"".join([hashlib.blake2b(p.encode(), digest_size=8).digest() for p in set(paragraphs_of(text))])
+    high = np.frombuffer(hashed, "<u8") & ~LOW
+    return np.unique(high | check_of(high))
+
+
+class Tables(NamedTuple):
+    """Tables of several texts, one after another: cells in a row, first cell of each table, and all cells' counts and XORs."""
+    cells: np.ndarray
+    first: np.ndarray
+    counts: np.ndarray
+    xors: np.ndarray
+
+    @classmethod
+    def empty(cls, cells: np.ndarray) -> Tables:
+        ends = np.cumsum(ROWS * cells)
+        return cls(cells, ends - ROWS * cells, np.zeros(ends[-1] if len(ends) else 0, np.int32), np.zeros(ends[-1] if len(ends) else 0, np.uint64))
+
+    def add(self, table: np.ndarray, digests: np.ndarray, times: np.ndarray | int) -> None:
+        """Add each digest to its table, or take it out. Every size of table has cells of its own for a digest."""
+        for row in range(ROWS):
+            with np.errstate(over="ignore"):
+                place = mix(digests + self.cells[table].astype(np.uint64), row + 1) % self.cells[table].astype(np.uint64)
+            at = self.first[table] + row * self.cells[table] + place.astype(np.int64)
+            np.add.at(self.counts, at, times)
+            np.bitwise_xor.at(self.xors, at, digests)
+
+    def written(self, i: int) -> str:
+        """A table in base 64: each cell's count in 4 bytes, then each cell's XOR in 8, little-endian."""
+        own = slice(self.first[i], self.first[i] + ROWS * self.cells[i])
+        return base64.b64encode(self.counts[own].astype("<i4").tobytes() + self.xors[own].astype("<u8").tobytes()).decode()
+
+
+def cells_for(n: np.ndarray) -> np.ndarray:
+    """Cells in a row of a table for ``n`` digests: a power of 2, so that most versions of a text have tables of one size."""
+    return 2 ** np.log2(n // 2 + 4).astype(np.int64)
+
+
+def tables_of(sets: list[np.ndarray], cells: np.ndarray) -> Tables:
+    tables = Tables.empty(cells)
+    if sets:
+        tables.add(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets), 1)
+    return tables
+
+
+def recovered(left: Tables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Peel subtracted tables: recovered digests, the table of each, and whether all of a table's digests are out."""
+    owner = np.repeat(np.arange(len(left.cells)), ROWS * left.cells)
+    tables, digests = [owner[:0]], [left.xors[:0]]
+    while True:
+        lone = np.flatnonzero(np.abs(left.counts) == 1)
+        lone = lone[left.xors[lone] & LOW == check_of(left.xors[lone])]
+        if not len(lone):
+            break
+        # A digest may be alone in several rows.
+        order = lone[np.lexsort((left.xors[lone], owner[lone]))]
+        new = np.concatenate([[True], (np.diff(owner[order]) != 0) | (left.xors[order][1:] != left.xors[order][:-1])])
+        table, found, n = owner[order][new], left.xors[order][new], left.counts[order][new]
+        left.add(table, found, -n)
+        tables.append(table)
+        digests.append(found)
+    hidden = np.bincount(owner[(left.counts != 0) | (left.xors != 0)], minlength=len(left.cells))
+    return np.concatenate(digests), np.concatenate(tables), hidden == 0
+
+
+def differences(a: list[np.ndarray], b: list[np.ndarray], least_cells: int = 0) -> list[np.ndarray]:
+    """For each pair of texts' digests, those that only one of them has, as their tables tell."""
+    out: list[np.ndarray] = [np.zeros(0, np.uint64)] * len(a)
+    left = np.arange(len(a))
+    cells = np.maximum(cells_for(np.array([max(len(x), len(y)) for x, y in zip(a, b)], np.int64)), least_cells)
+    while len(left):
+        one, other = tables_of([a[i] for i in left], cells), tables_of([b[i] for i in left], cells)
+        digests, table, whole = recovered(one._replace(counts=one.counts - other.counts, xors=one.xors ^ other.xors))
+        ends = np.cumsum(np.bincount(table, minlength=len(left)))
+        for i, own, done in zip(left, np.split(digests[np.argsort(table, kind="stable")], ends[:-1]), whole):
+            if done:
+                out[i] = own
+        left, cells = left[~whole], 2 * cells[~whole]
+    return out
+
+
+def with_previous(blocks: DataFrame, span: int) -> DataFrame:
+    """Add to each number ``block`` the next lower one as ``before``. ``span`` is at least the highest less the lowest.
+
+    Numbers meet in groups of neighbours; the lowest of a group gets the highest
+    of the group before, found in the same way. No task sorts more than
+    BLOCK_IDS numbers, however far apart they lie.
     """
-    kept = [F.struct(F.lit(pair).alias("pair"), (F.col("own_n") - F.col(f"{side}_n")).alias("n"), F.col("own_key").bitwiseXOR(F.col(f"{side}_key")).alias("key"))
-            for pair, side in ((0, "changed"), (1, "next"))]
-    # The tables themselves travel along as pairs of their own, which no sweep touches.
-    own = [F.struct(F.lit(pair).alias("pair"), F.col(f"{side}_n").alias("n"), F.col(f"{side}_key").alias("key")) for pair, side in ((2, "own"), (3, "changed"))]
-    cells = (tables(digests).select("block", "at", "row", "cell", F.explode(F.array(*kept, *own)).alias("x"))
-             .select("block", "at", "x.pair", F.when(F.col("x.pair") < 2, F.col("row")).otherwise(F.col("row") + 3).alias("row"), "cell", "x.n", "x.key")
-             .filter("n != 0 OR key != 0"))
-    for _ in range(SWEEPS):
-        for row in range(3):
-            cells = sweep(cells, row)
-    found = []
-    for pair, name in ((0, "edited"), (1, "next")):
-        here = F.col("pair") == pair
-        left = F.count_if(here & (F.col("row") != FOUND))
-        found.append(F.when(left == 0, F.array_sort(F.collect_list(F.when(here & (F.col("row") == FOUND), F.col("key"))))).alias(f"{name}_differences"))
-    number = (F.col("row") - 3) * TABLE_CELLS + F.col("cell")
-    cell = F.struct(number.alias("number"), F.concat_ws(":", F.hex(number), F.hex("n"), F.hex("key")).alias("text"))
-    lists = [F.array_join(F.array_sort(F.collect_list(F.when(F.col("pair") == pair, cell)))["text"], ",").alias(name)
-             for pair, name in ((2, "fingerprint"), (3, "edited_fingerprint"))]
-    return cells.groupBy("block", "at").agg(*found, *lists)
+    if span < BLOCK_IDS:
+        return blocks.select("block", F.lag("block").over(Window.partitionBy(F.lit(0)).orderBy("block")).alias("before"))
+    far = F.floor(F.col("block") / BLOCK_IDS)
+    last = blocks.groupBy(far.alias("far")).agg(F.max("block").alias("last"))
+    parents = with_previous(last.select(F.col("far").alias("block")), span // BLOCK_IDS + 1)
+    ends = (parents.join(last.select(F.col("far").alias("before"), "last"), "before").select(F.col("block").alias("far"), "last"))
+    inside = blocks.select("block", far.alias("far"), F.lag("block").over(Window.partitionBy(far).orderBy("block")).alias("left"))
+    return inside.join(ends, "far", "left").select("block", F.coalesce("left", "last").alias("before"))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the next higher ``doc_id``; the highest gets the text of the lowest.
 
-    ``block`` and ``at`` number the rows.
-
-    The text is shuffled once, in blocks of neighbouring ids. The first document
+    Texts are shuffled once, in blocks of neighbouring ids. The first document
     of a block also goes to the block before it, as the successor of its last.
     """
     block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS), F.lit(-2**62))
     blocks = documents.filter("doc_id IS NOT NULL").groupBy(block.alias("block")).agg(F.min("doc_id").alias("head"))
-    far = F.floor(F.col("block") / BLOCK_IDS)
-    # Two levels keep the only window without partitions to one row per 65,536 ids.
-    inner = Window.partitionBy("far").orderBy("block")
-    regions = (blocks.groupBy(far.alias("far")).agg(F.max("block").alias("last_block"))
-               .withColumn("before", F.lag("last_block").over(Window.orderBy("far"))))
-    regions = regions.crossJoin(F.broadcast(regions.agg(F.max("last_block").alias("end"))))
-    heads = (blocks.withColumn("far", far).withColumn("left", F.lag("block").over(inner))
-             .join(regions, "far")
-             .select("head", F.coalesce("left", "before", "end").alias("before"),
-                     F.coalesce("left", "before").isNull().alias("wraps")))
+    low, high = blocks.agg(F.min("block"), F.max("block")).first()
+    heads = (blocks.join(with_previous(blocks.select("block"), (high or 0) - (low or 0)), "block")
+             .select("head", F.coalesce("before", F.lit(high)).alias("before")))
     placed = (documents.withColumn("block", block)
               .join(small_or_shuffled(heads, BROADCAST_BLOCKS), F.col("doc_id") == F.col("head"), "left"))
     copies = F.array_compact(F.array(F.struct("block", F.lit(False).alias("copy")),
                                      F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("block"), F.lit(True).alias("copy")))))
-    # The filter drops nothing. Without it Spark adds it to one side of a later self-join only, and shuffles the texts twice.
-    both = placed.select("doc_id", "text", F.explode(copies).alias("at")).select("doc_id", "text", "at.*").filter("block IS NOT NULL")
+    both = placed.select("doc_id", "text", F.explode(copies).alias("at")).select("doc_id", "text", "at.*")
     w = Window.partitionBy("block").orderBy("copy", "doc_id", "text")
-    return (both.select("block", "copy", "doc_id", "text", F.lead("text").over(w).alias("next_text"), F.row_number().over(w).alias("at"))
+    return (both.select("copy", "doc_id", "text", F.lead("text").over(w).alias("next_text"))
             .filter(~F.col("copy")).drop("copy"))
 
 
@@ -180,31 +185,34 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     The edited text has its last quarter (``floor(n_chars / 4)`` code points)
     replaced by the first as many, or all, of the next document by ``doc_id``.
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint`` and
-    ``edited_fingerprint`` (the used cells of the tables: number, count and XOR
-    in hexadecimal, row by row), ``edited_differences`` and ``next_differences``
-    (the digests that only one of both texts has), and ``near_edited`` and
-    ``near_next`` (0 to 1), which follow from them. A null text counts as empty; empty texts have empty fingerprints.
+    ``edited_fingerprint`` (the tables in base 64), ``edited_differences`` and
+    ``next_differences`` (the digests that only one of both texts has), and
+    ``near_edited`` and ``near_next``: the share of both texts' paragraphs that
+    is in both, 1 for two texts without any. A null text counts as empty.
     Repeated rows each get a row; a row without ``doc_id`` has no successor but
     the next such row. Other columns are ignored.
     """
+    kind = dict(documents.dtypes)["doc_id"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_slices(batches, "text", 2 << 20):
+            texts, after = part.column("text").to_pylist(), [t or "" for t in part.column("next_text").to_pylist()]
+            edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, after)]
+            own, changed, following = ([paragraph_digests(t) for t in x] for x in (texts, edited, after))
+            columns = {"doc_id": part.column("doc_id"), "n_chars": pa.array([len(t) for t in texts], pa.int64()),
+                       "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited]}
+            for name, sets in (("fingerprint", own), ("edited_fingerprint", changed)):
+                tables = tables_of(sets, cells_for(np.array([len(s) for s in sets])))
+                columns[name] = [tables.written(i) for i in range(len(sets))]
+            for name, sets in (("edited", changed), ("next", following)):
+                found = differences(own, sets)
+                columns[f"{name}_differences"] = pa.array([d.view(np.int64) for d in found], pa.list_(pa.int64()))
+                columns[f"near_{name}"] = [1 - len(d) / max(1, len(x) + len(y)) for d, x, y in zip(found, own, sets)]
+            yield pa.RecordBatch.from_pydict(columns)
+
     texts = with_next_text(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    sized = texts.select("block", "at", "doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"),
-                         F.char_length("text").alias("n_chars"))
-    edited = sized.withColumn("edited", F.expr("""concat(substring(text, 1, n_chars - n_chars div 4),
-                                                         substring(next_text, 1, int(n_chars div 4)))"""))
-    digests = edited.select("block", "at", "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                            paragraph_digests("text").alias("own"), paragraph_digests("edited").alias("changed"),
-                            paragraph_digests("next_text").alias("next"))
-    sizes = digests.select("block", "at", "doc_id", "n_chars", "edited_sha256", *[F.size(c).alias(f"n_{c}") for c in ("own", "changed", "next")])
-    compared = compare(digests.select("block", "at", "own", "changed", "next"))
-    # Texts whose tables cancel entirely have no cell left, and so no row.
-    differs = {name: F.when(F.col("any_left").isNull(), F.array().cast("array<bigint>")).otherwise(F.col(f"{name}_differences")) for name in ("edited", "next")}
-    return sizes.join(compared.withColumn("any_left", F.lit(True)), ["block", "at"], "left").select(
-        "doc_id", "n_chars", "edited_sha256", F.coalesce("fingerprint", F.lit("")).alias("fingerprint"),
-        F.coalesce("edited_fingerprint", F.lit("")).alias("edited_fingerprint"),
-        *[found.alias(f"{name}_differences") for name, found in differs.items()],
-        likeness(F.size(differs["edited"]), F.col("n_own"), F.col("n_changed")).alias("near_edited"),
-        likeness(F.size(differs["next"]), F.col("n_own"), F.col("n_next")).alias("near_next"))
+    return texts.mapInArrow(run, f"doc_id {kind}, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                                 "edited_differences array<bigint>, near_edited double, next_differences array<bigint>, near_next double")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

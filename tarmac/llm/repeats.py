@@ -102,11 +102,15 @@ def with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 
 def later_ones(occurrences: DataFrame, *key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs at an earlier place."""
+    """The rows whose ``key`` also occurs at an earlier place.
+
+    First places are stored, as Spark can split the rows of a frequent key only
+    in a join that reads both sides from a shuffle.
+    """
     place = F.struct("doc_id", "at", "version")
     firsts = (occurrences.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .filter("first != last").select(*key, "first"))
-    return occurrences.join(firsts, list(key)).filter(~place.eqNullSafe(F.col("first"))).drop("first")
+    return occurrences.join(store(firsts, "repeats", "firsts"), list(key)).filter(~place.eqNullSafe(F.col("first"))).drop("first")
 
 
 def repeated_spans(documents: DataFrame, width: int) -> DataFrame:

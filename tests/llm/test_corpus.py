@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, exact round trips and planted signals. All texts are made up for the tests."""
 
+import base64
 import datetime as dt
 import os
 import random
@@ -10,7 +11,7 @@ import pytest
 
 from tarmac.llm import language_model
 from tarmac.llm.contamination import find_contamination
-from tarmac.llm.fingerprints import fingerprint_documents, paragraphs_of
+from tarmac.llm.fingerprints import Tables, differences, fingerprint_documents, paragraph_digests, paragraphs_of, recovered, tables_of, with_next_text
 from tarmac.llm.language import identify_languages, train_trigrams
 from tarmac.llm.language_model import count_words, score_texts, train_masked_model
 from tarmac.llm.licenses import PHRASES, scan_licenses
@@ -89,7 +90,7 @@ def test_fingerprints_measure_shared_paragraphs(spark):
 
     def paragraphs(text):
         whole = [p for p in re.split(r"\n+|(?<=[.!?]) +", text) if p]
-        pieces = pieces_of[text]
+        pieces = list(paragraphs_of(text))
         assert "".join(pieces) == "".join(whole) and max(map(len, pieces), default=0) <= 512
         assert set(pieces) >= {p for p in whole if len(p) <= 128}
         return set(pieces)
@@ -98,10 +99,6 @@ def test_fingerprints_measure_shared_paragraphs(spark):
         quarter = len(text) // 4
         return text[:len(text) - quarter] + after[:quarter]
 
-    plain = [t or "" for t in texts]
-    plain += [edit(t, after) for t, after in zip(plain, plain[1:] + plain[:1])]
-    pieces_of = {r["text"]: r["pieces"] for r in corpus(spark, plain).select("text", paragraphs_of("text").alias("pieces")).collect()}
-
     for i, text in enumerate(texts):
         text, after = text or "", texts[(i + 1) % len(texts)] or ""
         edited = edit(text, after)
@@ -123,12 +120,31 @@ def test_stored_fingerprints_tell_many_differences(spark):
     texts = ["\n".join(f"line {i} of {k}" for i in range(600)) for k in range(2)]
     row = fingerprint_documents(corpus(spark, texts)).first()
 
-    def digests(fingerprint):
-        cells = [cell.split(":") for cell in fingerprint.split(",")]
-        return {int(key, 16) - (int(key, 16) >> 63 << 64) for _, n, key in cells if int(n, 16) == 1}
+    def table(fingerprint):
+        data = base64.b64decode(fingerprint)
+        n = len(data) // 12
+        return np.frombuffer(data[:4 * n], "<i4"), np.frombuffer(data[4 * n:], "<u8")
+
+    (n_a, x_a), (n_b, x_b) = table(row["fingerprint"]), table(row["edited_fingerprint"])
+    cells = np.array([len(n_a) // 3])
+    found, _, whole = recovered(Tables(cells, np.array([0]), n_a - n_b, x_a ^ x_b))
+    assert len(row["edited_differences"]) > 200 and whole.all()
+    assert sorted(found.view(np.int64)) == sorted(row["edited_differences"])
+
+
+def test_larger_tables_follow_where_digests_stay_hidden():
+    digests = [paragraph_digests("\n".join(f"{k} line {i}" for i in range(n))) for k, n in enumerate((400, 400, 3, 0))]
+    pairs = [(0, 1), (0, 2), (2, 3), (0, 0), (3, 3)]
+    small = tables_of([np.union1d(digests[0], digests[1])], np.array([204]))
+    assert not recovered(small)[2].any()
+    found = differences([digests[a] for a, _ in pairs], [digests[b] for _, b in pairs])
+    assert [sorted(f) for f in found] == [sorted(np.setxor1d(digests[a], digests[b])) for a, b in pairs]
+
 
-    assert len(row["edited_differences"]) > 200
-    assert digests(row["fingerprint"]) ^ digests(row["edited_fingerprint"]) == set(row["edited_differences"])
+def test_successors_of_far_apart_ids(spark):
+    ids = [3, 4, 300, 70_000, 70_001, 5_000_000_000, 2**61]
+    rows = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    assert {r["doc_id"]: r["next_text"] for r in with_next_text(rows).collect()} == {i: f"text {n}" for i, n in zip(ids, ids[1:] + ids[:1])}
 
 
 def test_near_duplicate_groups_match_brute_force(spark):
