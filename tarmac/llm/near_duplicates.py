@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.shingles import mix, shingle_sets
-from tarmac.llm.text import read_corpus, small_or_shuffled, store
+from tarmac.llm.text import frame_slices, read_corpus, small_or_shuffled, store
 
 # Frequent shingles that every task knows; others count as rare. This only decides how many candidates there are.
 KNOWN_FREQUENT = 500_000
@@ -56,7 +56,7 @@ def prefix_size(n: int, percent: int) -> int:
 def measure(documents: DataFrame, width: int) -> DataFrame:
     """Size, id and sketch of every text's set."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in frame_slices(batches):
             sets = [(len(s), set_id(s), sketch(s)) for s in shingle_sets(b["text"], width)]
             yield pd.DataFrame({"doc_id": b["doc_id"], "n": [x[0] for x in sets], "set_id": [x[1] for x in sets], "sketch": [x[2] for x in sets]})
 
@@ -67,7 +67,7 @@ def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.
     """The most frequent shingles, ascending, and their counts, over distinct sets that repeat them within a task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for b in batches:
+        for b in frame_slices(batches):
             new = [s for s in shingle_sets(b["text"], width) if len(s) and (i := set_id(s)) not in seen and not seen.add(i)]
             if new:
                 shingles, n = np.unique(np.concatenate(new), return_counts=True)
@@ -98,7 +98,7 @@ def shared_prefixes(documents: DataFrame, frequent: Broadcast, width: int, perce
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for b in batches:
+        for b in frame_slices(batches):
             parts = []
             for s in shingle_sets(b["text"], width):
                 if len(s) and (i := set_id(s)) not in seen:
@@ -127,7 +127,7 @@ def whole_sets(documents: DataFrame, firsts: DataFrame, ids: DataFrame, frequent
     needed = firsts.join(small_or_shuffled(ids, BROADCAST_SETS), "set_id", "left_semi").select("set_id", "doc_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in frame_slices(batches):
             sets = list(shingle_sets(b["text"], width))
             yield pd.DataFrame({"set_id": b["set_id"], "shingles": [s.view(np.int64) for s in sets],
                                 "second": [prefix(s, frequent.value, percent, 1).view(np.int64) for s in sets]})

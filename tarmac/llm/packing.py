@@ -8,12 +8,13 @@ the possible amounts of room finds that row in a few steps.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tarmac.llm.text import read_corpus
 from tarmac.llm.tokens import SPLIT_PATTERN, encoding, read_ranks
@@ -78,6 +79,42 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return rows
 
 
+def packed_rows(documents: Iterator[tuple[object, np.ndarray]], kind: pa.DataType, length: int, pad_id: int, id_type: str, pool_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Pack token ids of documents (an id of type ``kind`` and an int array) into rows; yields up to 1,000 rows at a time."""
+    dtype = np.dtype(id_type).newbyteorder("<")
+
+    def rows(groups: Iterator[list[tuple[object, int, np.ndarray]]]) -> Iterator[pa.RecordBatch]:
+        while some := list(itertools.islice(groups, 1000)):
+            out = np.full((len(some), length), pad_id, dtype)
+            ends = [np.cumsum([0, *(len(ids) for _, _, ids in parts)]).tolist() for parts in some]
+            for row, parts in zip(out, some):
+                ids = np.concatenate([p[2] for p in parts])
+                row[:len(ids)] = ids
+            yield pa.RecordBatch.from_pydict({"ids": [row.tobytes() for row in out], "cu_lengths": pa.array(ends, pa.list_(pa.int32())),
+                                              "position_resets": pa.array([e[:-1] for e in ends], pa.list_(pa.int32())),
+                                              "doc_ids": pa.array([[p[0] for p in parts] for parts in some], pa.list_(kind)),
+                                              "doc_starts": pa.array([[p[1] for p in parts] for parts in some], pa.list_(pa.int64()))})
+
+    def packed(pool: list[tuple[object, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        yield from rows([pool[i] for i in r] for r in best_fit(np.array([len(p[2]) for p in pool], np.int64), length))
+
+    pool: list[tuple[object, int, np.ndarray]] = []
+    held = 0
+    for doc_id, ids in documents:
+        if len(ids) and (ids.max() > np.iinfo(dtype).max or ids.min() < 0):
+            raise ValueError(f"token id {ids.max()} doesn't fit {id_type}")
+        ids = ids.astype(dtype)
+        cut = len(ids) - len(ids) % length
+        yield from rows([(doc_id, at, ids[at:at + length])] for at in range(0, cut, length))
+        if cut < len(ids):
+            pool.append((doc_id, cut, ids[cut:].copy()))
+            held += len(ids) - cut
+        if held >= pool_tokens:
+            yield from packed(pool)
+            pool, held = [], 0
+    yield from packed(pool)
+
+
 def pack_tokens(documents: DataFrame, length: int = 2048, pad_id: int = 0, id_type: str = "uint16", pool_tokens: int = 4_000_000) -> DataFrame:
     """Pack ``documents`` (``doc_id``, ``token_ids``) into rows of ``length`` ids.
 
@@ -90,57 +127,33 @@ def pack_tokens(documents: DataFrame, length: int = 2048, pad_id: int = 0, id_ty
     shuffled. Documents without tokens appear in no row; repeated rows are packed
     each. An id that ``id_type`` can't hold is an error.
     """
-    kind = dict(documents.dtypes)["doc_id"]
-    dtype = np.dtype(id_type).newbyteorder("<")
+    kind = to_arrow_type(documents.schema["doc_id"].dataType)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, np.ndarray]]:
+        for batch in batches:
+            for doc_id, ids in zip(batch.column("doc_id"), batch.column("token_ids")):
+                yield doc_id.as_py(), np.asarray(ids.values if ids.is_valid else [], np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return packed_rows(tokens(batches), kind, length, pad_id, id_type, pool_tokens)
+
+    return documents.select("doc_id", "token_ids").mapInArrow(run, PACKED.format(id=dict(documents.dtypes)["doc_id"]))
+
+
+def pack_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, length: int = 2048, pad_id: int = 0, id_type: str = "uint16",
+               pool_tokens: int = 4_000_000) -> DataFrame:
+    """Tokenize ``documents`` (``doc_id``, ``text``) and pack them as ``pack_tokens`` does, one text at a time. A null text has no tokens."""
+    kind = to_arrow_type(documents.schema["doc_id"].dataType)
 
-    def row(parts: list[tuple[object, int, np.ndarray]]) -> tuple:
-        ends = np.cumsum([0, *(len(p[2]) for p in parts)])
-        out = np.full(length, pad_id, dtype)
-        out[:ends[-1]] = np.concatenate([p[2] for p in parts])
-        return out.tobytes(), ends.tolist(), ends[:-1].tolist(), [p[0] for p in parts], [p[1] for p in parts]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["ids", "cu_lengths", "position_resets", "doc_ids", "doc_starts"]
-        pool: list[tuple[object, int, np.ndarray]] = []
-        held = 0
-        for b in batches:
-            full = []
-            for doc_id, ids in zip(b["doc_id"], b["token_ids"]):
-                ids = np.asarray(ids if ids is not None else [], np.int64)
-                if len(ids) and (ids.max() > np.iinfo(dtype).max or ids.min() < 0):
-                    raise ValueError(f"token id {ids.max()} doesn't fit {id_type}")
-                ids = ids.astype(dtype)
-                cut = len(ids) - len(ids) % length
-                full += [row([(doc_id, at, ids[at:at + length])]) for at in range(0, cut, length)]
-                if cut < len(ids):
-                    pool.append((doc_id, cut, ids[cut:]))
-                    held += len(ids) - cut
-            if full:
-                yield pd.DataFrame(full, columns=columns)
-            if held >= pool_tokens:
-                yield from packed(pool, columns)
-                pool, held = [], 0
-        yield from packed(pool, columns)
-
-    def packed(pool: list, columns: list[str]) -> Iterator[pd.DataFrame]:
-        rows = best_fit(np.array([len(p[2]) for p in pool], np.int64), length)
-        for at in range(0, len(rows), 1000):
-            yield pd.DataFrame([row([pool[i] for i in r]) for r in rows[at:at + 1000]], columns=columns)
-
-    return documents.select("doc_id", "token_ids").mapInPandas(run, PACKED.format(id=kind))
-
-
-def tokenize(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Token ids of each whole text where it lies; a null text has none."""
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoding(ranks, pattern)
-        for texts in batches:
-            yield pd.Series([np.array(encoder.encode_ordinary(t or ""), np.int32) for t in texts], dtype=object)
+        tokens = ((doc_id.as_py(), np.array(encoder.encode_ordinary(text.as_py() or ""), np.int64)) for batch in batches
+                  for doc_id, text in zip(batch.column("doc_id"), batch.column("text")))
+        return packed_rows(tokens, kind, length, pad_id, id_type, pool_tokens)
 
-    return documents.select("doc_id", encode("text").alias("token_ids"))
+    return documents.select("doc_id", "text").mapInArrow(run, PACKED.format(id=dict(documents.dtypes)["doc_id"]))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed rows of 2,048 token ids."""
-    return pack_tokens(tokenize(read_corpus(spark, data_dir, "documents", "doc_id", "text"), read_ranks()))
+    return pack_texts(read_corpus(spark, data_dir, "documents", "doc_id", "text"), read_ranks())

@@ -60,7 +60,10 @@ def _numbered(batch: pa.RecordBatch) -> tuple[int, pa.Array, np.ndarray, np.ndar
     content = hashlib.blake2b(digest_size=8)
     for part in (numbers, lengths):
         content.update(part.tobytes())
-    content.update("\0".join(coded.dictionary.to_pylist()).encode("utf-8", "surrogatepass"))
+    ends = np.frombuffer(coded.dictionary.buffers()[1], np.int32)[:len(coded.dictionary) + 1]
+    content.update(ends.tobytes())
+    if len(ends) and coded.dictionary.buffers()[2]:
+        content.update(memoryview(coded.dictionary.buffers()[2])[:ends[-1]])
     return int.from_bytes(content.digest(), "little", signed=True), coded.dictionary, numbers, lengths
 
 

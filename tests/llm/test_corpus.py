@@ -16,7 +16,7 @@ from tarmac.llm.language import identify_languages, train_trigrams
 from tarmac.llm.language_model import count_words, score_texts, train_masked_model
 from tarmac.llm.licenses import PHRASES, scan_licenses
 from tarmac.llm.near_duplicates import near_duplicates
-from tarmac.llm.packing import best_fit, pack_tokens
+from tarmac.llm.packing import best_fit, pack_texts, pack_tokens
 from tarmac.llm.quality import score_quality, train_quality_model
 from tarmac.llm.tokens import SPLIT_PATTERN, decode_tokens, encode_texts, encoding, read_ranks
 from tarmac.llm.url_lists import judge_captures
@@ -196,6 +196,18 @@ def test_packing_loses_no_token(spark):
         assert sum((part for _, part in sorted(back.get(doc, []))), []) == (ids or [])
 
 
+def test_packed_texts_decode_to_the_texts(spark):
+    ranks, texts = read_ranks(), ODD + ["Some words.", "Some more words than fit one row of eight tokens, here."]
+    parts = {}
+    for r in pack_texts(corpus(spark, texts), ranks, length=8, pool_tokens=20).collect():
+        ids = np.frombuffer(r["ids"], "<u2").tolist()
+        for doc, start, a, b in zip(r["doc_ids"], r["doc_starts"], r["cu_lengths"], r["cu_lengths"][1:]):
+            parts.setdefault(doc, []).append((start, ids[a:b]))
+    for i, text in enumerate(texts):
+        assert encoding(ranks, SPLIT_PATTERN).decode(sum((p for _, p in sorted(parts.get(i, []))), [])) == (text or "")
+    assert pack_texts(corpus(spark, texts).limit(0), ranks).count() == 0
+
+
 def test_best_fit_takes_the_tightest_row():
     lengths = np.random.default_rng(6).integers(1, 65, 500)
     open_rows = []
