@@ -11,6 +11,9 @@ from tarmac.operators.flights import FLAT_ARCHIVE_COLUMNS, flatten_archive, flat
 # The list that holds a feed's departures, and the schema of its documents.
 DOCUMENT_LISTS = {"archive": ("data", schemas.ARCHIVE_DOCUMENT), "live": ("flights", schemas.LIVE_DOCUMENT)}
 
+# Strings as JSON allows them: control characters and quotes are escaped.
+STRINGS = r'"[^"\\\x00-\x1F]*+(?:\\.[^"\\\x00-\x1F]*+)*+"'
+
 DEPARTURE_COLUMNS = FLAT_ARCHIVE_COLUMNS[FLAT_ARCHIVE_COLUMNS.index("status"):]
 
 
@@ -19,12 +22,14 @@ def is_readable(body: str) -> Column:
 
     Spark's JSON functions stop at the end of the first value. Inside a list
     and inside an object, whatever follows that value has to be valid too, and
-    no text can close both.
+    no text can close both. They also take single quotes and control characters
+    in strings, so nothing of either may be left once all proper strings are out.
     """
     text = F.col(body)
     in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}"))))
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & (in_list == 1) & (in_object == 1), F.lit(False))
+    proper = ~F.regexp_replace(text, STRINGS, "").rlike("[\"']")
+    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & proper & (in_list == 1) & (in_object == 1), F.lit(False))
 
 
 def unreadable_files(documents: DataFrame) -> DataFrame:

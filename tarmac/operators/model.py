@@ -136,15 +136,20 @@ def training_frame(matrix: DataFrame) -> DataFrame:
     return with_vector_inputs(matrix).withColumn("_label", F.col(LABEL).cast("double"))
 
 
-def fit_delay_model(train: DataFrame, params: BoostParams = BoostParams(), partitions: int = 32) -> PipelineModel:
+def fit_partitions(rows: int) -> int:
+    """Partitions to fit on: few for small matrices, as every tree level runs a task for each, and at most a million rows in one."""
+    return max(1, min(64, math.ceil(rows / 20_000)), math.ceil(rows / 1_000_000))
+
+
+def fit_delay_model(train: DataFrame, params: BoostParams = BoostParams(), partitions: int | None = None) -> PipelineModel:
     """Fit assembler and boosted regression trees on an encoded matrix.
 
     Each boosting round draws its subsample per partition. Rows are therefore
-    dealt to a fixed number of ``partitions`` by their values and sorted there,
-    so that the model depends on neither the cluster nor the input's layout.
-    Raise ``partitions`` with the size of the matrix.
+    dealt by their values to ``partitions``, a number that follows from the
+    row count unless given, and sorted there, so that the model depends on
+    neither the cluster nor the input's layout.
     """
-    train = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
+    train = train.repartition(partitions or fit_partitions(train.count()), *train.columns).sortWithinPartitions(*train.columns)
     data = training_frame(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[_assembler(), _regressor(params)]).fit(data)

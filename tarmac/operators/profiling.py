@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.encoding import MODEL_DELAY_LIMIT, PROFILE_DELAY_LIMIT, daypart
 from tarmac.functions.weather import nan_to_null, wind_ordinal
+from tarmac.operators.distribution import exact_quantiles
 
 # Numeric analysis columns of the feature table, and its one text column.
 NUMERIC_ANALYSIS_COLUMNS = [
@@ -75,10 +76,10 @@ def describe_columns(df: DataFrame, numeric: Sequence[str] = NUMERIC_ANALYSIS_CO
     uses ``percentile_approx`` for columns with too many distinct values.
     """
     aggs = []
+    exact = {} if approximate else exact_quantiles(df, {c: numeric_value(df, c) for c in numeric}, QUARTILES)
     for i, c in enumerate(numeric):
         v = numeric_value(df, c)
-        q = (F.percentile_approx(v, QUARTILES, APPROX_ACCURACY) if approximate
-             else F.percentile(v, QUARTILES))
+        q = F.percentile_approx(v, QUARTILES, APPROX_ACCURACY) if approximate else F.first(F.lit(exact[c]))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
                  F.min(v).alias(f"lo{i}"), q.cast("array<double>").alias(f"q{i}"), F.max(v).alias(f"hi{i}")]
     wide = df.agg(*aggs)
@@ -156,7 +157,7 @@ def histograms(df: DataFrame, numeric: Sequence[str] = NUMERIC_ANALYSIS_COLUMNS,
 def box_stats(df: DataFrame, numeric: Sequence[str] = NUMERIC_ANALYSIS_COLUMNS, k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at ``k`` IQR and the count of values outside the fences, per column."""
     values = {c: numeric_value(df, c) for c in numeric}
-    qrow = df.agg(*[F.percentile(v, QUARTILES).alias(c) for c, v in values.items()]).first()
+    qrow = exact_quantiles(df, values, QUARTILES)
     aggs, rows = [], []
     for i, c in enumerate(numeric):
         q = qrow[c]
@@ -266,5 +267,5 @@ def quantile_thresholds(df: DataFrame, approximate: bool = False) -> DataFrame:
     if approximate:
         return df.agg(F.percentile_approx(vis, VISIBILITY_PERCENTILE, APPROX_ACCURACY).cast("double").alias("visibility_threshold"),
                       F.percentile_approx(gust, GUSTS_PERCENTILE, APPROX_ACCURACY).cast("double").alias("gusts_threshold"))
-    return df.agg(F.percentile(vis, VISIBILITY_PERCENTILE).alias("visibility_threshold"),
-                  F.percentile(gust, GUSTS_PERCENTILE).alias("gusts_threshold"))
+    found = [exact_quantiles(df, {"value": x}, [share])["value"] for x, share in ((vis, VISIBILITY_PERCENTILE), (gust, GUSTS_PERCENTILE))]
+    return df.sparkSession.createDataFrame([tuple(x and x[0] for x in found)], "visibility_threshold double, gusts_threshold double")

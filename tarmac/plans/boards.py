@@ -72,11 +72,13 @@ def published_board_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_flights(spark: SparkSession, data_dir: str, days: Sequence[_dt.date]) -> DataFrame:
-    """Scheduled live flights of ``days``: latest document, one listing per departure."""
-    latest = FL.latest_documents(FL.flatten_live(read_table(spark, data_dir, "live_flights"),
-                                                 read_table(spark, data_dir, "sites")))
-    scheduled = FL.filter_status(FL.dedupe_live(latest), FL.LIVE_SCHEDULED)
-    return scheduled.filter(F.col("flight_date").isin(list(days)))
+    """Scheduled live flights of ``days``: latest document, one listing per departure.
+
+    Other days' documents are left out first: they may list the same departures.
+    """
+    documents = read_table(spark, data_dir, "live_flights").filter(F.col("flight_date").isin(list(days)))
+    latest = FL.latest_documents(FL.flatten_live(documents, read_table(spark, data_dir, "sites")))
+    return FL.filter_status(FL.dedupe_live(latest), FL.LIVE_SCHEDULED)
 
 
 def predict_boards(flights: DataFrame, forecast: DataFrame, saved: M.SavedModel) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def train_delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     model = _fit_on(matrix, ["train"])
     train_mean = matrix.filter(F.col("split") == "train").agg(F.avg(M.LABEL)).first()[0]
     scored = M.predict(model, matrix.filter(F.col("split").isin("train", "test")))
+    matrix.unpersist()
     e = F.col("prediction") - F.col(M.LABEL)
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
@@ -118,6 +120,40 @@ def retrain(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = No
     return run
 
 
+def backtest(features: DataFrame, blocks: int = 5, params: M.BoostParams = M.BoostParams()) -> DataFrame:
+    """Errors of models trained on past days only, for each of ``blocks`` equal runs of days but the first.
+
+    Thresholds are fitted on each block's training rows alone, so later rows
+    can't change an earlier block's model. The blocks are fitted side by side.
+    """
+    rows = model_rows(features)
+    days = dense_position(rows.select("date").distinct(), [F.col("date")])
+    last = days.agg(F.max("position")).first()[0] or 1
+    days = days.select("date", F.ceil(F.col("position") * blocks / last).cast("int").alias("block"))
+    dated = rows.join(F.broadcast(days), "date").persist()
+
+    def judged(block):
+        past, now = dated.filter(F.col("block") < block["block"]), dated.filter(F.col("block") == block["block"])
+        thresholds = M.fit_thresholds(past)
+        train, test = (M.encode_model_matrix(x, thresholds).select(*MATRIX_COLUMNS) for x in (past, now))
+        size, mean = train.agg(F.count("*"), F.avg(M.LABEL)).first()
+        errors = M.regression_metrics(M.predict(M.fit_delay_model(train, params), test)).first()
+        return (*block, size, errors["rows"], errors["mae"], errors["mse"], M.mean_predictor_metrics(test, mean).first()["mae"])
+
+    try:
+        found = dated.groupBy("block").agg(F.min("date"), F.max("date")).orderBy("block").collect()
+        with ThreadPoolExecutor(max_workers=blocks) as pool:
+            out = list(pool.map(judged, found[1:]))
+    finally:
+        dated.unpersist()
+    return features.sparkSession.createDataFrame(out, "block int, first_date date, last_date date, train_rows bigint, test_rows bigint, mae double, mse double, baseline_mae double")
+
+
+def backtest_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly model's errors on the days that follow its training days, block by block."""
+    return backtest(read_table(spark, data_dir, "feature_store"))
+
+
 def log_performance(run: DataFrame, log_dir: str) -> None:
     """Append runs to the performance log, keyed by timestamp (a repeated timestamp replaces its row)."""
     store.upsert(run, log_dir, ["timestamp"], [], schemas.MODEL_RUNS)

@@ -13,8 +13,9 @@ from tarmac.plans.departures import ingest_departure_documents
 
 def test_only_one_whole_object_is_readable(spark):
     # Made-up bodies, some cut off or with text after the object on purpose.
-    readable = ['{}', ' \n{"data": [1, {"a": "]}"}]}\t', '{"data": null}']
-    broken = [None, "", " ", "null", "5", "[]", "[{}]", '{"data": [{"status": "active"}', '{"data": []', '{} x', '{}{}', '{}, {}', '{}] [{}', '{}} {', '{}], [']
+    readable = ['{}', ' \n{"data": [1, {"a": "]}"}]}\t', '{"data": null}', '{"it\'s": "a\\tb \\" {"}', '{"long": "' + 'x\\n' * 50_000 + '"}']
+    broken = [None, "", " ", "null", "5", "[]", "[{}]", '{"data": [{"status": "active"}', '{"data": []', '{} x', '{}{}', '{}, {}', '{}] [{}', '{}} {', '{}], [',
+              "{'data': []}", '{"data": "a\tb"}', '{"data": \'x\'}', '{"a": "\\"}']
     rows = spark.createDataFrame([(b,) for b in readable + broken], "body string").select("body", is_readable("body").alias("ok")).collect()
     assert {r.body for r in rows if r.ok} == set(readable)
 
