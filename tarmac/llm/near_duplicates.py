@@ -67,7 +67,8 @@ def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.
     """The most frequent shingles, ascending, and their counts, over distinct sets that repeat them within a task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for b in frame_slices(batches):
+        # Whole batches: the more texts are counted at once, the more repeats are seen.
+        for b in batches:
             new = [s for s in shingle_sets(b["text"], width) if len(s) and (i := set_id(s)) not in seen and not seen.add(i)]
             if new:
                 shingles, n = np.unique(np.concatenate(new), return_counts=True)
