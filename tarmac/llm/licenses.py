@@ -21,7 +21,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening notices of common licences, and the label each stands for.
+# Notices and passages of common licences, and the label each stands for. Each is judged by itself, as texts often quote one alone.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction": "mit-text",
@@ -36,6 +36,31 @@ NOTICES = {
     "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
     "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+    "the Software.": "mit-text",
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": "mit-text",
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN "
+    "ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE.": "mit-text",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+    "\"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.": "apache-2.0",
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.": "bsd-text",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.": "bsd-text",
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED.": "bsd-text",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+    "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more "
+    "details.": "gpl-text",
+    "You should have received a copy of the GNU General Public License along with this program.": "gpl-text",
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.": "isc-text",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "You are free to share, copy and redistribute the material in any medium or format, and to adapt, remix, transform, and "
+    "build upon the material for any purpose, even commercially.": "cc-by-4.0",
 }
 
 PHRASE_GRAM = 2
