@@ -42,17 +42,32 @@ def window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
     return placed.withColumn("shingle", shingle)
 
 
+def _met_by_shuffle(documents: DataFrame, places: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The ``places`` of known ``shingles``, and the first of each document, with the document's words.
+
+    Only ids, places and hashes are shuffled by shingle. The words are joined
+    again to the places found, once for each document.
+    """
+    found = (places.join(shingles, F.col("key") == F.col("found")).distinct().groupBy(F.col("doc_id").alias("id"), "version")
+             .agg(F.collect_list(F.struct("at", "found")).alias("places")))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("words") == F.col("version"))
+    first = F.array(F.struct(F.when(F.size("words") > 0, 0).alias("at"), F.lit(None).cast("long").alias("found")))
+    joined = documents.join(found, same, "left").select("doc_id", "words", F.explode(F.concat(first, F.coalesce("places", F.array()))).alias("place"))
+    return joined.select("doc_id", "words", "place.*")
+
+
 def shingle_positions(documents: DataFrame, known: DataFrame, width: int, reach: int) -> DataFrame:
     """Positions of a document where a known shingle of ``width`` words starts, with the words around it.
 
     Every document also keeps its first position (null without words), so none is lost.
     """
-    shingles = small_or_shuffled(known.filter(F.col("width") == width).select(F.col("shingle").alias("found")).distinct(),
-                                 BROADCAST_SHINGLES)
+    shingles = known.filter(F.col("width") == width).select(F.col("shingle").alias("found")).distinct()
     spread = documents.select("doc_id", "words", F.posexplode_outer("words").alias("at", "_word"))
-    hashed = spread.select("doc_id", "words", "at",
-                           F.when(F.col("at") + width <= F.size("words"), gram_hash(F.col("words"), F.col("at"), width)).alias("key"))
-    met = hashed.join(shingles, F.col("key") == F.col("found"), "left")
+    key = F.when(F.col("at") + width <= F.size("words"), gram_hash(F.col("words"), F.col("at"), width)).alias("key")
+    if shingles.limit(BROADCAST_SHINGLES + 1).count() <= BROADCAST_SHINGLES:
+        met = spread.select("doc_id", "words", "at", key).join(F.broadcast(shingles), F.col("key") == F.col("found"), "left")
+    else:
+        met = _met_by_shuffle(documents, spread.select("doc_id", F.xxhash64("words").alias("version"), "at", key), shingles)
     start = F.greatest(F.col("at") - (reach - width), F.lit(0))
     return (met.filter(F.col("found").isNotNull() | F.col("at").isNull() | (F.col("at") == 0))
             .select("doc_id", F.size("words").cast("long").alias("n_words"), "at", F.lit(width).alias("width"),
