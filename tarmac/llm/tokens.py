@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.text import read_corpus
 
+# Encoded words that a task remembers; with more, it starts anew and encodes those that return again.
+KNOWN_WORDS = 1_000_000
+
 # How the vocabularies' publishers split text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -101,6 +104,8 @@ def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
         for batch in batches:
             coded = batch.column("word").dictionary_encode()
             distinct = coded.dictionary.to_pylist()
+            if len(known) > KNOWN_WORDS:
+                known.clear()
             new = [w for w in distinct if w not in known]
             known.update(zip(new, (np.array(ids, np.uint32) for ids in encoder.encode_ordinary_batch(new, num_threads=1))))
             ids = [known[w] for w in distinct]
@@ -124,7 +129,9 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
     """Token ids (``token_ids``) of each row of ``documents`` (``doc_id``, ``text``), without special tokens.
 
     A null or empty text has no ids. Repeated rows each get a row. Other columns
-    are ignored.
+    are ignored. The texts are read twice and must come in the same batches, as
+    they do from files; store the result of a shuffle first. Other batches end
+    the job with an error.
     """
     split = documents.select("doc_id", split_words("text", pattern).alias("words"))
     kind = dict(documents.dtypes)["doc_id"]
