@@ -39,8 +39,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).filter("component_id != doc_id"))
+    """Keep one row of each group of near duplicates: the one with the smallest id, or one without an id if none has any.
+
+    Rows that repeat an id or lack one are told apart by their texts, so of
+    exactly repeated rows one stays. Rows without words are all kept.
+    """
+    row = F.xxhash64("doc_id", "text")
+    rows = near_duplicates(docs.select(row.alias("doc_id"), "text")).filter("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = docs.groupBy(row.alias("row")).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    members = store(rows.join(ids, "row"), "pipeline", "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "row")).alias("first")).select("first.row")
+    rejected = store(members.select("row").join(first, "row", "left_anti"), "pipeline", "rejected")
+    rejected = small_or_shuffled(rejected, BROADCAST_IDS)
+    kept = docs.join(rejected, row == rejected["row"], "left_anti")
+    repeated = store(members.filter("copies > 1").select("row").join(first, "row"), "pipeline", "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = small_or_shuffled(repeated, BROADCAST_IDS)
+    once = kept.join(repeated, row == repeated["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, row == repeated["row"], "left_anti").unionByName(once)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

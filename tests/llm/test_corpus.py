@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from tarmac.llm import language_model
+from tarmac.llm import contamination, language_model
 from tarmac.llm.contamination import find_contamination
 from tarmac.llm.fingerprints import Tables, differences, fingerprint_documents, paragraph_digests, paragraphs_of, recovered, tables_of, with_next_text
 from tarmac.llm.language import identify_languages, train_trigrams
@@ -42,7 +42,9 @@ def alnum(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("sent", [contamination.BROADCAST_SHINGLES, 0])
+def test_contamination_matches_brute_force(spark, monkeypatch, sent):
+    monkeypatch.setattr(contamination, "BROADCAST_SHINGLES", sent)
     rng = random.Random(1)
     items = [prose(rng, 30), prose(rng, 13), "Two words", "", None]
     texts = ODD + [prose(rng, 40) + " " + items[0][: 5 * k] + " " + prose(rng, 20) for k in range(1, 30)] + [items[1], "two, words two words"]
@@ -82,6 +84,15 @@ def test_edited_license_notice_is_found(spark):
     assert "apache-2.0" in [s["label"] for s in spans]
 
 
+def test_passages_of_a_licence_are_found_alone(spark):
+    texts = ["some code. The software is provided as is, without any warranty of any kind, express or implied, including but not limited to the "
+             "warranties of merchantability, fitness for a particular purpose and noninfringement. more words",
+             "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+             "The software is provided by a team, without a manual of any kind, and the following list of conditions is short."]
+    found = by_id(scan_licenses(corpus(spark, texts)))
+    assert [sorted({s["label"] for s in found[i]["spans"]}) for i in range(3)] == [["mit-text"], ["bsd-text"], []]
+
+
 def test_fingerprints_measure_shared_paragraphs(spark):
     rng = random.Random(3)
     texts = ODD + [prose(rng, rng.choice([5, 80, 900])) for _ in range(20)]
