@@ -114,3 +114,42 @@ def utc_window(day: _dt.date, before_days: int = 2, after_days: int = 3) -> tupl
     """A UTC range that covers every local hour of ``day`` and of the days beside it, in any zone."""
     start = _dt.datetime.combine(day - _dt.timedelta(days=before_days), _dt.time())
     return start, start + _dt.timedelta(days=before_days + after_days)
+
+
+def known_documents(runs: DataFrame, documents: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
+    """Per row of ``runs``, the document with its ``keys`` that comes last by ``newest`` among those fetched until the run.
+
+    ``documents`` holds one row per document; runs without one are left out.
+    """
+    met = runs.join(documents, keys).filter(F.col("fetched_at") <= F.col("scored_at"))
+    return met.groupBy("run_id", *keys).agg(F.max(F.struct(*newest)).alias("_last")).select("run_id", *keys, "_last.*")
+
+
+def forecast_features(runs: DataFrame, live_raw: DataFrame, points_raw: DataFrame, sites: DataFrame) -> DataFrame:
+    """Feature rows as each scoring run could have had them, with the delays that followed.
+
+    A run sees the newest departure documents of its day and the next, and the
+    newest forecast, that were fetched by then. Only ``dep_delay`` comes from
+    later documents; it is null where no such flight departed.
+    """
+    runs = runs.select("run_id", "site", "scored_at", "as_of").distinct()
+    days = runs.select("run_id", "site", "scored_at", F.explode(F.array("as_of", F.date_add("as_of", 1))).alias("flight_date"))
+    fetched = live_raw.select("site", "flight_date", "fetched_at").distinct()
+    seen = known_documents(days, fetched, ["site", "flight_date"], ["fetched_at"])
+    flat = FL.flatten_live(live_raw, sites)
+    listed = flat.drop("dep_delay").join(seen, ["site", "flight_date", "fetched_at"])
+    once = FL.dedupe_codeshares(listed, [*FL.LIVE_FLIGHT_KEY, "run_id"], ("flight_date", "doc_pos"))
+    flights = FL.flights_within(FL.filter_status(once, FL.LIVE_SCHEDULED), by=("run_id", "flight_date"), ts="sched_utc")
+
+    forecasts = points_raw.filter(F.col("kind") == "forecast")
+    approved = forecasts.select("site", "fetched_at", "approved_time", WE.parse_instant("approved_time").alias("approved")).distinct()
+    used = known_documents(runs, approved, ["site"], ["approved", "fetched_at", "approved_time"]).drop("approved")
+    document = ["fetched_at", "approved_time"]
+    points = WE.pivot_point_series(forecasts.join(used.select("site", *document).distinct(), ["site", *document], "left_semi"))
+    hourly = WE.localize_hours(WE.model_ready_points(points, document), sites, by=document)
+    weather = hourly.join(used, ["site", *document]).select("run_id", "site", "date", "time", *WEATHER_MEASURES)
+
+    later = departed_live(live_raw, sites).select(*[F.col(c).alias(f"_{c}") for c in FL.LIVE_FLIGHT_KEY], "dep_delay")
+    joined = with_local_hour(flights).join(weather, ["run_id", "site", "date", "time"])
+    joined = joined.join(later, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in FL.LIVE_FLIGHT_KEY], "left")
+    return feature_rows(joined, trip_default_zero=True, keep=["run_id", "sched_utc"]).select("run_id", "sched_utc", *FEATURE_COLUMNS)

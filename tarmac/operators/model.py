@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,6 +26,7 @@ from tarmac import schemas
 from tarmac.functions.encoding import MODEL_FEATURES, model_flags
 from tarmac.functions.weather import wind_ordinal
 from tarmac.operators.profiling import model_rows, profile_rows, quantile_thresholds
+from tarmac.session import checkpoint_dir
 
 LABEL = "dep_delay"
 HASH_BUCKETS = 1_000_000
@@ -184,6 +185,45 @@ def mean_predictor_metrics(matrix: DataFrame, mean: float | None = None) -> Data
                       F.avg(F.abs(y - m)).alias("mae"), F.avg((y - m) * (y - m)).alias("mse"))
 
 
+# Stored columns that the encoding turns into model inputs.
+INPUT_COLUMNS = ["wind_dir", "visibility", "temperature", "gusts_wind", "sort_prep", "month", "airline_iata_code",
+                 "arr_ap_iata_code", "day_of_week", "low_cloud", "time"]
+# Rows that exchange values with each other; they are drawn at random from all rows.
+SHUFFLED_ROWS = 100_000
+
+
+def factor_importance(model: PipelineModel, thresholds: Thresholds, rows: DataFrame, seed: int = 42) -> DataFrame:
+    """Per stored input column, the error that the model gains when the column's values are permuted among ``rows``.
+
+    Rows are dealt at random into groups that a task can sort, and each takes
+    the values of the next row in its group's random order, one column at a
+    time. ``importance`` is the mean difference of the rows' two errors, so a
+    column with a single value has exactly 0.
+    """
+    checkpoint_dir(rows.sparkSession)
+    drawn = rows.select(F.struct(*schemas.FEATURE_COLUMNS).alias("row"), F.rand(seed).alias("draw")).checkpoint()
+    groups = math.ceil(drawn.count() / SHUFFLED_ROWS) or 1
+    w = Window.partitionBy(F.floor(F.col("draw") * groups)).orderBy("draw")
+    values = F.struct(*[F.col("row")[c].alias(c) for c in INPUT_COLUMNS])
+    first = F.first(values).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    dealt = drawn.select("row", F.coalesce(F.lead(values).over(w), first).alias("other")).select("row.*", "row", "other")
+
+    def error(x: DataFrame, carry: Sequence[str]) -> DataFrame:
+        return predict(model, encode_model_matrix(x, thresholds, carry)).select(*carry, F.abs(F.col("prediction") - F.col(LABEL)).alias("error"))
+
+    plain = error(dealt, ["row", "other"]).withColumnRenamed("error", "plain_error")
+    swapped = plain.select("*", F.explode(F.array(*map(F.lit, INPUT_COLUMNS))).alias("factor")).select("factor", "plain_error", *[
+        F.when(F.col("factor") == c, F.col("other")[c]).otherwise(F.col("row")[c]).alias(c) if c in INPUT_COLUMNS else F.col("row")[c].alias(c)
+        for c in schemas.FEATURE_COLUMNS])
+    found = error(swapped, ["factor", "plain_error"]).groupBy("factor").agg(
+        F.avg("plain_error").alias("mae"), F.avg(F.col("error") - F.col("plain_error")).alias("importance"))
+    # One row per column from here on. Their sums were added in different orders, so one stands for all.
+    every = Window.partitionBy(F.lit(0))
+    return found.withColumn("mae", F.max("mae").over(every)).select(
+        "factor", "mae", (F.col("mae") + F.col("importance")).alias("permuted_mae"), "importance",
+        F.rank().over(every.orderBy(F.desc("importance"))).alias("rank"))
+
+
 # ---------------------------------------------------------------- persistence
 
 MODEL_INPUT_SCHEMA = [(c, "int") for c in MODEL_FEATURES]

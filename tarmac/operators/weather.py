@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,15 +107,18 @@ def convert_weather_units(pivot: DataFrame) -> DataFrame:
                  .drop(*UNUSED_GRID_COLUMNS))
 
 
-def localize_hours(df: DataFrame, sites: DataFrame, ts: str = "valid_utc") -> DataFrame:
-    """Add each site's local ``date`` and hour ``time``; on a repeated local hour keep the earlier UTC hour."""
+def localize_hours(df: DataFrame, sites: DataFrame, ts: str = "valid_utc", by: Sequence[str] = ()) -> DataFrame:
+    """Add each site's local ``date`` and hour ``time``; on a repeated local hour keep the earlier UTC hour.
+
+    With several series per site, ``by`` names the columns that tell them apart.
+    """
     tz = checked_broadcast(sites.select("site", "tz"))
     local = to_local(F.col(ts), F.col("tz"))
     x = (df.join(tz, "site", "inner")
            .withColumn("date", F.to_date(local))
            .withColumn("time", F.hour(local).cast("long"))
            .drop("tz"))
-    return first_per_key(x, ["site", "date", "time"], [F.col(ts)])
+    return first_per_key(x, ["site", *by, "date", "time"], [F.col(ts)])
 
 
 def hourly_weather_from_grid(pivot: DataFrame, sites: DataFrame) -> DataFrame:
@@ -161,10 +165,10 @@ def pivot_point_series(raw: DataFrame) -> DataFrame:
     return x.select(*DOCUMENT_KEY, "valid_utc", *POINT_MEASURES)
 
 
-def model_ready_points(points: DataFrame) -> DataFrame:
+def model_ready_points(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Point measures binned and labelled as the grid's: pressure bins, humidity classes, wind labels."""
     return points.select(
-        "site", "valid_utc",
+        "site", "valid_utc", *carry,
         F.col("temperature"), F.col("visibility"),
         W.bin_pressure("pressure").alias("pressure"),
         W.bin_humidity("humidity", scale=100.0).alias("humidity"),
@@ -265,3 +269,38 @@ def rotate_coordinates(df: DataFrame, pole_lat: float, pole_lon: float) -> DataF
     rot_lon = F.degrees(F.atan2(F.cos(lat) * F.sin(d), F.cos(c) * F.cos(lat) * F.cos(d) + F.sin(c) * F.sin(lat)))
     rot_lon = F.when(rot_lon == -180.0, F.lit(180.0)).otherwise(rot_lon)
     return df.select("site", "lat", "lon", rot_lat.alias("rot_lat"), rot_lon.alias("rot_lon"))
+
+
+FORECAST_MEASURES = [c for c in POINT_MEASURES if c != "sort_prep"]
+
+
+def _newest_values(points: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Per key, the measures of the first row by ``order``; of rows that tie, each measure's smallest value that is there."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    first = points.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1)
+    return first.groupBy(*keys).agg(*[F.min(c).alias(c) for c in FORECAST_MEASURES])
+
+
+def forecast_errors(raw: DataFrame) -> DataFrame:
+    """Errors of forecasts against the weather then observed, per site, measure and whole hours of lead time.
+
+    Each hour's observation comes from its newest analysis, each forecast from
+    the newest fetch of its document; missing values aren't filled from older
+    ones. Bearings differ by at most half a turn.
+    """
+    points = pivot_point_series(raw).withColumn("approved", parse_instant("approved_time"))
+    newest = F.col("fetched_at").desc()
+    observed = _newest_values(points.filter(F.col("kind") == "analysis"), ["site", "valid_utc"], [newest, F.col("approved").desc()])
+    forecast = _newest_values(points.filter(F.col("kind") == "forecast"), ["site", "valid_utc", "approved"], [newest])
+    lead = F.floor((F.unix_micros("valid_utc") - F.unix_micros("approved")) / F.lit(3_600_000_000)).cast("int")
+    pairs = (forecast.withColumn("lead_hours", lead).filter("lead_hours >= 0")
+             .join(observed.select("site", "valid_utc", *[F.col(c).alias(f"seen_{c}") for c in FORECAST_MEASURES]), ["site", "valid_utc"]))
+    found = []
+    for c in FORECAST_MEASURES:
+        e = F.col(c) - F.col(f"seen_{c}")
+        if c == "wind_dir":
+            e = 180 - F.pmod(180 - e, F.lit(360.0))
+        found.append(F.struct(F.lit(c).alias("measure"), F.count(e).alias("pairs"), F.avg(e).alias("bias"), F.avg(F.abs(e)).alias("mae"),
+                              F.sqrt(F.avg(e * e)).alias("rmse")))
+    return (pairs.groupBy("site", "lead_hours").agg(F.array(*found).alias("errors")).select("site", "lead_hours", F.inline("errors"))
+            .filter("pairs > 0").select("site", "measure", "lead_hours", "pairs", "bias", "mae", "rmse"))

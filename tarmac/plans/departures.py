@@ -49,6 +49,11 @@ def traffic_density_60min(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("dep_ap_iata_code", "dep_scheduled", "arr_ap_iata_code", "flight_within_60min")
 
 
+def past_delay_features(spark: SparkSession, data_dir: str, lag: int = 2) -> DataFrame:
+    """How late each departed archive flight's origin, route, airline and number left until ``lag`` days before."""
+    return FL.past_delays(departed_archive_flights(spark, data_dir), lag)
+
+
 def flatten_live_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live entry flattened: lower-case codes, numeric terminal, UTC and local times, delay."""
     return _live(spark, data_dir)

@@ -120,3 +120,18 @@ SELECT row_number() OVER (ORDER BY name, code)::INTEGER AS position, code, name
 EXPORT_FLAT_DEPARTURES = f"""
 SELECT flight_date, count(*)::BIGINT AS rows FROM ({FLAT_ARCHIVE}) GROUP BY flight_date
 """
+
+
+def _past(name: str, column: str, known: str = "true") -> str:
+    same = f"AND b.{column} IS NOT DISTINCT FROM a.{column} AND {known}"
+    return f"count(*) FILTER (b.day IS NOT NULL {same})::BIGINT AS {name}_flights, avg(b.dep_delay) FILTER (b.day IS NOT NULL {same}) AS {name}_delay"
+
+
+PAST_DELAYS = f"""
+WITH d AS (SELECT *, CAST(dep_scheduled AS DATE) AS day FROM ({DEPARTED_ARCHIVE}))
+SELECT a.dep_ap_iata_code, a.dep_scheduled, a.arr_ap_iata_code, {_past("site", "dep_ap_iata_code")}, {_past("route", "arr_ap_iata_code")},
+       {_past("airline", "airline_iata_code", "a.airline_iata_code IS DISTINCT FROM '0'")},
+       {_past("number", "flight_iata_number", "a.flight_iata_number IS DISTINCT FROM '0'")}
+FROM d a LEFT JOIN d b ON a.dep_ap_iata_code IS NOT DISTINCT FROM b.dep_ap_iata_code AND b.day <= a.day - 2
+GROUP BY a.dep_ap_iata_code, a.dep_scheduled, a.arr_ap_iata_code
+"""

@@ -71,6 +71,13 @@ def train_delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
         F.avg(F.abs(F.col(M.LABEL) - F.lit(train_mean))).alias("baseline_mae"))
 
 
+def delay_factor_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Which stored inputs the nightly model relies on: the error it gains on the test share when one is shuffled."""
+    thresholds, matrix = model_inputs(spark, data_dir, seed)
+    rows = M.assign_split(model_rows(read_table(spark, data_dir, "feature_store")), seed, columns=schemas.FEATURE_COLUMNS)
+    return M.factor_importance(_fit_on(matrix, ["train"]), thresholds, rows.filter(F.col("split") == "test"), seed)
+
+
 def train_with_early_stopping(spark: SparkSession, data_dir: str, seed: int = 42, patience: int = 10,
                               max_rounds: int = 200) -> DataFrame:
     """Validation RMSE per boosting round, stopping after ``patience`` rounds without a new minimum."""

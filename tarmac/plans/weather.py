@@ -97,6 +97,11 @@ def select_analysis_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "sites"))
 
 
+def forecast_weather_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the forecasts that boards are scored on were from the weather then observed."""
+    return WE.forecast_errors(read_table(spark, data_dir, "weather_points"))
+
+
 def rotate_site_coordinates(spark: SparkSession, data_dir: str, pole_lat: float | None = None,
                             pole_lon: float | None = None) -> DataFrame:
     """Each site's box centre on a rotated-pole grid.

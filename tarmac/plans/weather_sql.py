@@ -214,3 +214,26 @@ SELECT site, lat, lon,
             ELSE degrees(atan2(cos(la) * sin(d), cos(cc) * cos(la) * cos(d) + sin(cc) * sin(la))) END AS rot_lon
 FROM r
 """
+
+ERROR_MEASURES = [c for c, _, _ in POINT_NAMES if c != "sort_prep"]
+SMALLEST = ", ".join(f"min({c}) AS {c}" for c in ERROR_MEASURES)
+
+
+def _error_rows(c: str) -> str:
+    e = f"f.{c} - o.{c}"
+    turned = f"CASE WHEN {e} > 180 THEN {e} - 360 WHEN {e} <= -180 THEN {e} + 360 ELSE {e} END" if c == "wind_dir" else e
+    return f"SELECT site, '{c}' AS measure, lead_hours, {turned} AS e FROM f JOIN o USING (site, valid_utc)"
+
+
+FORECAST_ACCURACY = f"""
+WITH p AS (SELECT *, try_cast(approved_time AS TIMESTAMPTZ) AS approved FROM ({PIVOT_POINTS})),
+o AS (SELECT site, valid_utc, {SMALLEST} FROM (
+        SELECT *, rank() OVER (PARTITION BY site, valid_utc ORDER BY fetched_at DESC, approved DESC) AS r FROM p WHERE kind = 'analysis')
+      WHERE r = 1 GROUP BY ALL),
+f AS (SELECT site, valid_utc, floor((epoch(valid_utc) - epoch(approved)) / 3600)::INTEGER AS lead_hours, {SMALLEST} FROM (
+        SELECT *, rank() OVER (PARTITION BY site, approved, valid_utc ORDER BY fetched_at DESC) AS r FROM p WHERE kind = 'forecast')
+      WHERE r = 1 GROUP BY site, valid_utc, approved),
+e AS ({" UNION ALL ".join(_error_rows(c) for c in ERROR_MEASURES)})
+SELECT site, measure, lead_hours, count(*)::BIGINT AS pairs, avg(e) AS bias, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+FROM e WHERE lead_hours >= 0 AND e IS NOT NULL GROUP BY ALL
+"""
