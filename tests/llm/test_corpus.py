@@ -8,8 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, language_model
+from tarmac.llm import contamination, language_model, url_lists
 from tarmac.llm.contamination import find_contamination
 from tarmac.llm.fingerprints import Tables, differences, fingerprint_documents, paragraph_digests, paragraphs_of, recovered, tables_of, with_next_text
 from tarmac.llm.language import identify_languages, train_trigrams
@@ -304,6 +305,36 @@ def test_captures_meet_entries_valid_at_fetch_time(spark):
     assert found.count() == len(captures)
 
 
+def test_captures_match_brute_force(spark, monkeypatch):
+    """Made-up logs with repeated, opposite and missing changes, judged capture by capture."""
+    monkeypatch.setattr(url_lists, "BROADCAST_INTERVALS", 3)
+    rng = random.Random(5)
+    day = lambda: dt.datetime(2024, 1, rng.randint(1, 9))
+    names = ["a.example", "b.a.example", "example", "b.a.example/x", "a.example/x/y", "other.test", None]
+    changes = [(rng.choice(["ads", "spam"]), rng.choice(names), day(), rng.random() < 0.6) for _ in range(60)]
+    changes += changes[:5] + [("ads", "example", None, True), (None, "example", day(), True)]
+    hosts = ["a.example", "B.a.Example", "c.other.test", "notexample", "example"]
+    captures = [(i, f"https://{rng.choice(hosts)}{rng.choice(['', '/', '/x', '/x/y?z', '/xx'])}", day()) for i in range(200)]
+    captures += [(200, None, day()), (201, "", day()), (202, "http://a.example", None)]
+
+    def valid(listed, name, then):
+        past = [(when, not added) for l, n, when, added in changes if (l, n) == (listed, name) and when and when <= then]
+        return bool(past) and not max(past)[1]
+
+    def covers(name, url):
+        host, _, path = url.lower().split("://")[1].split("?")[0].partition("/")
+        if "/" in name:
+            return f"{host}/{path}/".startswith(name + "/")
+        return f".{host}".endswith("." + name)
+
+    want = {i: sorted({(l, n) for l in ("ads", "spam") for n in names if url and then and n and covers(n, url) and valid(l, n, then)}) for i, url, then in captures}
+    found = judge_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp").withColumn("list", F.lit("clash")),
+                           spark.createDataFrame(changes, "list string, entry string, changed_at timestamp, added boolean").withColumn("url", F.lit("clash"))).collect()
+    assert {r["page_id"]: (r["listed"], r["lists"], r["entries"]) for r in found} == {
+        i: (bool(x), sorted({l for l, _ in x}), sorted({n for _, n in x})) for i, x in want.items()}
+    assert len(found) == len(captures) and any(want.values())
+
+
 def test_empty_tables_give_empty_results(spark):
     none = corpus(spark, ["x"]).filter("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")
