@@ -1,8 +1,8 @@
 """Delay model: encoding, reproducible splits, boosted trees, scoring, persistence and tuning.
 
 Training and scoring run on MLlib (``VectorAssembler`` + ``GBTRegressor``),
-so every boosting round is a distributed Spark job; the model matrix is
-cached before fitting because boosting scans it once per tree level.
+so every boosting round is a distributed Spark job. Boosting scans its rows
+once per tree level; equal rows are therefore counted first and fitted by weight.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ LABEL = "dep_delay"
 HASH_BUCKETS = 1_000_000
 # Shares of the reproducible split: train, validation, test.
 SPLIT_SHARES = (0.7, 0.1, 0.2)
+# Rows of one group are fitted in portions of at most this share of all rows, so that a round's subsample stays even.
+PORTIONS = 20_000
 ORDINAL_FEATURES = [
     "dep_delay", "dep_ap_terminal", "flight_within_60min", "time", "month", "day_of_week",
     "temperature", "visibility", "pressure", "humidity", "wind_speed", "total_cloud",
@@ -127,7 +129,7 @@ def with_vector_inputs(df: DataFrame) -> DataFrame:
 
 
 def _regressor(p: BoostParams) -> GBTRegressor:
-    return GBTRegressor(featuresCol="features", labelCol="_label", predictionCol="prediction",
+    return GBTRegressor(featuresCol="features", labelCol="_label", predictionCol="prediction", weightCol="_weight",
                         maxIter=p.num_trees, maxDepth=p.max_depth, stepSize=p.step_size,
                         subsamplingRate=p.subsample, maxBins=p.max_bins, seed=p.seed,
                         checkpointInterval=p.checkpoint_interval, lossType="squared")
@@ -137,9 +139,33 @@ def training_frame(matrix: DataFrame) -> DataFrame:
     return with_vector_inputs(matrix).withColumn("_label", F.col(LABEL).cast("double"))
 
 
+def counted_rows(matrix: DataFrame) -> DataFrame:
+    """The distinct rows of label and features, and how often each occurs as ``_weight``."""
+    return matrix.groupBy(LABEL, *MODEL_FEATURES).agg(F.count("*").alias("_weight"))
+
+
+def weighted_portions(counted: DataFrame, rows: int) -> DataFrame:
+    """Rows with equal features, dealt evenly by delay to weighted portions that stand for their mean delay.
+
+    The features take few values each, so there are far fewer combinations than
+    rows. A tree splits on features only: its best splits and leaf values are
+    those of the single rows. Up to ``PORTIONS`` rows, each row is a portion.
+    """
+    most = math.ceil(rows / PORTIONS) or 1
+    equal = Window.partitionBy(*MODEL_FEATURES)
+    portions = F.ceil(F.sum("_weight").over(equal) / most)
+    before = F.sum("_weight").over(equal.orderBy(LABEL)) - F.col("_weight")
+    dealt = (counted.select("*", portions.alias("portions"), before.alias("before"))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.least("_weight", "portions") - 1)).alias("turn"))
+             .withColumn("portion", (F.col("before") + F.col("turn")) % F.col("portions"))
+             .withColumn("n", F.floor((F.col("_weight") - 1 - F.col("turn")) / F.col("portions")) + 1))
+    return dealt.groupBy(*MODEL_FEATURES, "portion").agg(
+        (F.sum(F.col("n") * F.col(LABEL)) / F.sum("n")).alias(LABEL), F.sum("n").alias("_weight")).select(LABEL, *MODEL_FEATURES, "_weight")
+
+
 def fit_partitions(rows: int) -> int:
     """Partitions to fit on: few for small matrices, as every tree level runs a task for each, and at most a million rows in one."""
-    return max(1, min(64, math.ceil(rows / 20_000)), math.ceil(rows / 1_000_000))
+    return max(1, min(64, math.ceil(rows / 40_000)), math.ceil(rows / 1_000_000))
 
 
 def fit_delay_model(train: DataFrame, params: BoostParams = BoostParams(), partitions: int | None = None) -> PipelineModel:
@@ -150,12 +176,19 @@ def fit_delay_model(train: DataFrame, params: BoostParams = BoostParams(), parti
     row count unless given, and sorted there, so that the model depends on
     neither the cluster nor the input's layout.
     """
-    train = train.repartition(partitions or fit_partitions(train.count()), *train.columns).sortWithinPartitions(*train.columns)
-    data = training_frame(train).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = counted_rows(train).persist(StorageLevel.MEMORY_AND_DISK)
+    data = None
     try:
+        portions = weighted_portions(counted, counted.agg(F.sum("_weight")).first()[0] or 0).persist(StorageLevel.MEMORY_AND_DISK)
+        dealt = portions.repartition(partitions or fit_partitions(portions.count()), *portions.columns).sortWithinPartitions(*portions.columns)
+        data = training_frame(dealt).persist(StorageLevel.MEMORY_AND_DISK)
+        data.count()
+        portions.unpersist()
         return Pipeline(stages=[_assembler(), _regressor(params)]).fit(data)
     finally:
-        data.unpersist()
+        counted.unpersist()
+        if data is not None:
+            data.unpersist()
 
 
 def predict(model: PipelineModel, matrix: DataFrame) -> DataFrame:
@@ -321,7 +354,7 @@ def load_model(spark: SparkSession, root: str, version: int | None = None) -> Sa
 def rmse_by_round(model: PipelineModel, data: DataFrame) -> list[float]:
     """Root mean squared error of the first 1, 2, ... trees of a fitted model on ``data``."""
     gbt = model.stages[-1]
-    frame = model.stages[0].transform(training_frame(data))
+    frame = model.stages[0].transform(training_frame(counted_rows(data)))
     losses = gbt.evaluateEachIteration(frame, "squared")
     return [math.sqrt(x) for x in losses]
 
