@@ -401,10 +401,12 @@ def cross_validate(matrix: DataFrame, grid: Sequence[tuple[int, int, float, floa
     Candidates that differ only in the number of trees share one fit with
     the largest tree count, evaluated round by round; the remaining fits run
     concurrently as independent Spark jobs (by default as many as the cluster
-    has task slots). A tuning fit has at most a few dozen rounds, so its
-    lineage stays short and it skips the periodic checkpoints of a nightly fit.
+    has task slots). Between checkpoints, every task carries the trees
+    fitted since the last one; with deep trees that takes longer than the
+    fitting itself, so tuning fits checkpoint every other round.
     """
     spark = matrix.sparkSession
+    checkpoint_dir(spark)
     if parallelism is None:
         parallelism = spark.sparkContext.defaultParallelism
     data = assign_fold(matrix, folds, seed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -417,7 +419,7 @@ def cross_validate(matrix: DataFrame, grid: Sequence[tuple[int, int, float, floa
         top = trees_for[(d, s, q)][-1]
         fit = fit_delay_model(data.filter(F.col("fold") != k),
                               BoostParams(num_trees=top, max_depth=d, step_size=s, subsample=q, seed=seed,
-                                          checkpoint_interval=-1))
+                                          checkpoint_interval=2))
         rmses = rmse_by_round(fit, data.filter(F.col("fold") == k))
         return [(t, d, float(s), float(q), k, rmses[t - 1]) for t in trees_for[(d, s, q)]]
 

@@ -42,3 +42,11 @@ def test_trees_on_portions_equal_trees_on_rows(spark, monkeypatch):
         errors.append(M.regression_metrics(M.predict(model, df)).first())
         assert M.rmse_by_round(model, df)[-1] ** 2 == pytest.approx(errors[-1]["mse"])
     assert errors[0]["rows"] == 6000 and tuple(errors[0]) == pytest.approx(tuple(errors[1]))
+
+
+def test_tuning_fits_shed_their_earlier_trees(spark, monkeypatch):
+    fit, intervals = M.fit_delay_model, []
+    monkeypatch.setattr(M, "fit_delay_model", lambda rows, params: intervals.append(params.checkpoint_interval) or fit(rows, params))
+    scores = M.cross_validate(_repeated(spark, 300), [(3, 2, 0.1, 0.8)], folds=2)
+    assert scores.count() == 2 and len(intervals) == 2 and all(0 < i < 5 for i in intervals)
+    assert spark.sparkContext.getCheckpointDir()
