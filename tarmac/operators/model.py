@@ -139,9 +139,14 @@ def training_frame(matrix: DataFrame) -> DataFrame:
     return with_vector_inputs(matrix).withColumn("_label", F.col(LABEL).cast("double"))
 
 
-def counted_rows(matrix: DataFrame) -> DataFrame:
-    """The distinct rows of label and features, and how often each occurs as ``_weight``."""
-    return matrix.groupBy(LABEL, *MODEL_FEATURES).agg(F.count("*").alias("_weight"))
+def row_weight(matrix: DataFrame) -> F.Column:
+    """How many rows each row stands for: its ``_weight``, or 1 in a matrix without counts."""
+    return F.col("_weight") if "_weight" in matrix.columns else F.lit(1).cast("long")
+
+
+def counted_rows(matrix: DataFrame, *keys: str) -> DataFrame:
+    """The distinct rows of ``keys``, label and features, and how often each occurs as ``_weight``."""
+    return matrix.groupBy(*keys, LABEL, *MODEL_FEATURES).agg(F.sum(row_weight(matrix)).alias("_weight"))
 
 
 def weighted_portions(counted: DataFrame, rows: int) -> DataFrame:
@@ -202,10 +207,14 @@ def score_delays(model: PipelineModel, matrix: DataFrame) -> DataFrame:
     return predict(model, matrix).withColumn("predicted_delay", F.col("prediction").cast("int")).drop("prediction")
 
 
+def weighted_mean(value: F.Column, weight: F.Column) -> F.Column:
+    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
+
+
 def regression_metrics(scored: DataFrame, label: str = LABEL) -> DataFrame:
-    """Rows, MAE and MSE of untruncated predictions."""
-    e = F.col("prediction") - F.col(label).cast("double")
-    return scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"))
+    """Rows, MAE and MSE of untruncated predictions; counted rows weigh as many as they stand for."""
+    e, n = F.col("prediction") - F.col(label).cast("double"), row_weight(scored)
+    return scored.agg(F.coalesce(F.sum(n), F.lit(0)).alias("rows"), weighted_mean(F.abs(e), n).alias("mae"), weighted_mean(e * e, n).alias("mse"))
 
 
 def mean_predictor_metrics(matrix: DataFrame, mean: float | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def delay_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_on(matrix: DataFrame, splits: list[str], params: M.BoostParams = M.BoostParams()):
-    return M.fit_delay_model(matrix.filter(F.col("split").isin(splits)).select(*MATRIX_COLUMNS), params)
+    return M.fit_delay_model(matrix.filter(F.col("split").isin(splits)), params)
 
 
 def train_delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -115,15 +115,17 @@ def retrain(spark: SparkSession, data_dir: str, run_ts: _dt.datetime | None = No
     model_dir = model_dir or new_run_dir(spark, "models")
     log_dir = log_dir or new_run_dir(spark, "model_runs")
     thresholds, matrix = model_inputs(spark, data_dir, seed)
-    matrix = matrix.cache()
-    size = matrix.count()
-    params = M.BoostParams()
-    model = _fit_on(matrix, ["train", "validation"], params)
-    metrics = M.regression_metrics(M.predict(model, matrix.filter(F.col("split") == "test"))).first()
+    counted = M.counted_rows(matrix, "split").persist()
+    try:
+        size = counted.agg(F.sum("_weight")).first()[0] or 0
+        params = M.BoostParams()
+        model = _fit_on(counted, ["train", "validation"], params)
+        metrics = M.regression_metrics(M.predict(model, counted.filter(F.col("split") == "test"))).first()
+    finally:
+        counted.unpersist()
     M.save_model(spark, model, model_dir, thresholds, params)
     run = spark.createDataFrame([(run_ts, size, metrics["mae"], metrics["mse"])], schemas.MODEL_RUNS)
     log_performance(run, log_dir)
-    matrix.unpersist()
     return run
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.encoding import MODEL_FEATURES
 from tarmac.operators import model as M
+from tarmac.plans import model as plans
+from tarmac.sources.tables import read_table
 
 
 def _repeated(spark, rows):
@@ -50,3 +52,22 @@ def test_tuning_fits_shed_their_earlier_trees(spark, monkeypatch):
     scores = M.cross_validate(_repeated(spark, 300), [(3, 2, 0.1, 0.8)], folds=2)
     assert scores.count() == 2 and len(intervals) == 2 and all(0 < i < 5 for i in intervals)
     assert spark.sparkContext.getCheckpointDir()
+
+
+def _scored_rows(monkeypatch):
+    """The number of rows of each matrix that is scored from now on."""
+    predict, scored = M.predict, []
+    monkeypatch.setattr(M, "predict", lambda model, matrix: scored.append(matrix.count()) or predict(model, matrix))
+    return scored
+
+
+def test_retraining_scores_repeated_rows_once(spark, small, scratch, monkeypatch):
+    few = M.BoostParams(num_trees=3, max_depth=3)
+    monkeypatch.setattr(M, "BoostParams", lambda: few)
+    rows = read_table(spark, small, "feature_store")
+    rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4)))).drop("copy").write.parquet(f"{scratch}/feature_store.parquet")
+    scored = _scored_rows(monkeypatch)
+    run = plans.retrain(spark, scratch).first()
+    thresholds, matrix = plans.model_inputs(spark, scratch)
+    test = matrix.filter("split = 'test'")
+    assert run["dataset_size"] == matrix.count() and scored[0] <= test.count() / 4
