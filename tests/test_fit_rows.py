@@ -71,3 +71,6 @@ def test_retraining_scores_repeated_rows_once(spark, small, scratch, monkeypatch
     thresholds, matrix = plans.model_inputs(spark, scratch)
     test = matrix.filter("split = 'test'")
     assert run["dataset_size"] == matrix.count() and scored[0] <= test.count() / 4
+    model = M.fit_delay_model(matrix.filter("split != 'test'"), few)
+    single = test.select(M.LABEL, *MODEL_FEATURES)
+    assert (run["mae"], run["mse"]) == pytest.approx(tuple(M.regression_metrics(M.predict(model, single)).first())[1:])
