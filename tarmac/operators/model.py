@@ -239,31 +239,33 @@ def factor_importance(model: PipelineModel, thresholds: Thresholds, rows: DataFr
 
     Rows are dealt at random into groups that a task can sort, and each takes
     the values of the next row in its group's random order, one column at a
-    time. ``importance`` is the mean difference of the rows' two errors, so a
-    column with a single value has exactly 0.
+    time. Equal encoded rows are counted, and each combination of features is
+    scored once. Errors are summed exactly, so a column with a single value has
+    exactly 0.
     """
     checkpoint_dir(rows.sparkSession)
-    drawn = rows.select(F.struct(*schemas.FEATURE_COLUMNS).alias("row"), F.rand(seed).alias("draw")).checkpoint()
+    drawn = rows.select(LABEL, *INPUT_COLUMNS, F.rand(seed).alias("draw")).checkpoint()
     groups = math.ceil(drawn.count() / SHUFFLED_ROWS) or 1
     w = Window.partitionBy(F.floor(F.col("draw") * groups)).orderBy("draw")
-    values = F.struct(*[F.col("row")[c].alias(c) for c in INPUT_COLUMNS])
+    values = F.struct(*INPUT_COLUMNS)
     first = F.first(values).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    dealt = drawn.select("row", F.coalesce(F.lead(values).over(w), first).alias("other")).select("row.*", "row", "other")
-
-    def error(x: DataFrame, carry: Sequence[str]) -> DataFrame:
-        return predict(model, encode_model_matrix(x, thresholds, carry)).select(*carry, F.abs(F.col("prediction") - F.col(LABEL)).alias("error"))
-
-    plain = error(dealt, ["row", "other"]).withColumnRenamed("error", "plain_error")
-    swapped = plain.select("*", F.explode(F.array(*map(F.lit, INPUT_COLUMNS))).alias("factor")).select("factor", "plain_error", *[
-        F.when(F.col("factor") == c, F.col("other")[c]).otherwise(F.col("row")[c]).alias(c) if c in INPUT_COLUMNS else F.col("row")[c].alias(c)
-        for c in schemas.FEATURE_COLUMNS])
-    found = error(swapped, ["factor", "plain_error"]).groupBy("factor").agg(
-        F.avg("plain_error").alias("mae"), F.avg(F.col("error") - F.col("plain_error")).alias("importance"))
-    # One row per column from here on. Their sums were added in different orders, so one stands for all.
+    dealt = drawn.select(LABEL, *INPUT_COLUMNS, F.coalesce(F.lead(values).over(w), first).alias("other"))
+
+    # The empty name stands for the rows as they are.
+    turns = dealt.select("*", F.explode(F.array(*map(F.lit, ["", *INPUT_COLUMNS]))).alias("factor")).select(LABEL, "factor", *[
+        F.when(F.col("factor") == c, F.col("other")[c]).otherwise(F.col(c)).alias(c) for c in INPUT_COLUMNS])
+    counted = counted_rows(encode_model_matrix(turns, thresholds, ["factor"]), "factor")
+    combinations = counted.groupBy(*MODEL_FEATURES).agg(F.collect_list(F.struct("factor", LABEL, "_weight")).alias("rows"))
+    scored = predict(model, combinations).select("prediction", F.inline("rows"))
+    error = F.abs(F.col("prediction") - F.col(LABEL)).cast("decimal(24,10)") * F.col("_weight").cast("decimal(12,0)")
+    sums = scored.groupBy("factor").agg(F.sum(error).alias("error"), F.sum("_weight").alias("n"))
+    # One row per column from here on.
     every = Window.partitionBy(F.lit(0))
-    return found.withColumn("mae", F.max("mae").over(every)).select(
-        "factor", "mae", (F.col("mae") + F.col("importance")).alias("permuted_mae"), "importance",
-        F.rank().over(every.orderBy(F.desc("importance"))).alias("rank"))
+    found = sums.withColumn("plain", F.max(F.when(F.col("factor") == "", F.col("error"))).over(every)).filter("factor != ''").select(
+        "factor", (F.col("plain").cast("double") / F.col("n")).alias("mae"),
+        ((F.col("error") - F.col("plain")).cast("double") / F.col("n")).alias("importance"))
+    return found.select("factor", "mae", (F.col("mae") + F.col("importance")).alias("permuted_mae"), "importance",
+                        F.rank().over(every.orderBy(F.desc("importance"))).alias("rank"))
 
 
 # ---------------------------------------------------------------- persistence

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.encoding import MODEL_FEATURES
 from tarmac.operators import model as M
+from tarmac.operators.profiling import model_rows
 from tarmac.plans import model as plans
 from tarmac.sources.tables import read_table
 
@@ -74,3 +75,14 @@ def test_retraining_scores_repeated_rows_once(spark, small, scratch, monkeypatch
     model = M.fit_delay_model(matrix.filter("split != 'test'"), few)
     single = test.select(M.LABEL, *MODEL_FEATURES)
     assert (run["mae"], run["mse"]) == pytest.approx(tuple(M.regression_metrics(M.predict(model, single)).first())[1:])
+
+
+def test_factor_importance_scores_each_combination_once(spark, small, monkeypatch):
+    rows = model_rows(read_table(spark, small, "feature_store"))
+    thresholds = M.fit_thresholds(rows)
+    model = M.fit_delay_model(M.encode_model_matrix(rows, thresholds), M.BoostParams(num_trees=3, max_depth=3))
+    scored = _scored_rows(monkeypatch)
+    found = M.factor_importance(model, thresholds, rows).collect()
+    assert len(found) == len(M.INPUT_COLUMNS) and sum(scored) < 6 * rows.count()
+    errors = M.regression_metrics(M.predict(model, M.encode_model_matrix(rows, thresholds))).first()
+    assert {r["mae"] for r in found} == {found[0]["mae"]} and found[0]["mae"] == pytest.approx(errors["mae"])
