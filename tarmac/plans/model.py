@@ -59,16 +59,19 @@ def _fit_on(matrix: DataFrame, splits: list[str], params: M.BoostParams = M.Boos
 
 def train_delay_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Fit the nightly boosted trees on the train share; errors on train and test and the mean-predictor bar."""
-    _, matrix = model_inputs(spark, data_dir, seed)
-    matrix = matrix.cache()
-    model = _fit_on(matrix, ["train"])
-    train_mean = matrix.filter(F.col("split") == "train").agg(F.avg(M.LABEL)).first()[0]
-    scored = M.predict(model, matrix.filter(F.col("split").isin("train", "test")))
-    matrix.unpersist()
-    e = F.col("prediction") - F.col(M.LABEL)
-    return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mae"), F.avg(e * e).alias("mse"),
-        F.avg(F.abs(F.col(M.LABEL) - F.lit(train_mean))).alias("baseline_mae"))
+    counted = M.counted_rows(model_inputs(spark, data_dir, seed)[1], "split").persist()
+    try:
+        model = _fit_on(counted, ["train"])
+        label, n = F.col(M.LABEL), F.col("_weight")
+        train_mean = counted.filter(F.col("split") == "train").agg(M.weighted_mean(label, n)).first()[0]
+        scored = M.predict(model, counted.filter(F.col("split").isin("train", "test")))
+        e = F.col("prediction") - label
+        errors = scored.groupBy("split").agg(
+            F.sum(n).alias("rows"), M.weighted_mean(F.abs(e), n).alias("mae"), M.weighted_mean(e * e, n).alias("mse"),
+            M.weighted_mean(F.abs(label - F.lit(train_mean)), n).alias("baseline_mae"))
+        return spark.createDataFrame(errors.collect(), errors.schema)
+    finally:
+        counted.unpersist()
 
 
 def delay_factor_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
