@@ -62,11 +62,15 @@ def _scored_rows(monkeypatch):
     return scored
 
 
+def _four_copies(spark, small, scratch):
+    rows = read_table(spark, small, "feature_store")
+    rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4)))).drop("copy").write.parquet(f"{scratch}/feature_store.parquet")
+
+
 def test_retraining_scores_repeated_rows_once(spark, small, scratch, monkeypatch):
     few = M.BoostParams(num_trees=3, max_depth=3)
     monkeypatch.setattr(M, "BoostParams", lambda: few)
-    rows = read_table(spark, small, "feature_store")
-    rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(4)))).drop("copy").write.parquet(f"{scratch}/feature_store.parquet")
+    _four_copies(spark, small, scratch)
     scored = _scored_rows(monkeypatch)
     run = plans.retrain(spark, scratch).first()
     thresholds, matrix = plans.model_inputs(spark, scratch)
@@ -77,6 +81,17 @@ def test_retraining_scores_repeated_rows_once(spark, small, scratch, monkeypatch
     assert (run["mae"], run["mse"]) == pytest.approx(tuple(M.regression_metrics(M.predict(model, single)).first())[1:])
 
 
+def test_training_scores_repeated_rows_once(spark, small, scratch, monkeypatch):
+    fit, few = M.fit_delay_model, M.BoostParams(num_trees=3, max_depth=3)
+    monkeypatch.setattr(M, "fit_delay_model", lambda rows, params: fit(rows, few))
+    _four_copies(spark, small, scratch)
+    scored = _scored_rows(monkeypatch)
+    errors = {r["split"]: r for r in plans.train_delay_model(spark, scratch).collect()}
+    sizes = {r["split"]: r["count"] for r in plans.split_dataset(spark, scratch).groupBy("split").count().collect()}
+    assert {s: r["rows"] for s, r in errors.items()} == {s: sizes[s] for s in ("train", "test")}
+    assert sum(scored) <= (sizes["train"] + sizes["test"]) / 4
+
+
 def test_factor_importance_scores_each_combination_once(spark, small, monkeypatch):
     rows = model_rows(read_table(spark, small, "feature_store"))
     thresholds = M.fit_thresholds(rows)
