@@ -33,7 +33,7 @@ KNOWN_FREQUENT = 500_000
 
 BROADCAST_SETS = 2_000_000
 
-SKETCH_BITS = 1024
+LEAST_SKETCH_BITS = 1024
 PIVOT_ROUNDS = 2
 PIVOTS = 16
 
@@ -43,11 +43,29 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Bits that each shingle of a set flips: two sets differ in at least as many shingles as their sketches in bits."""
-    flips = np.bincount((mix(shingles, 99) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    """Bits that each shingle of a set flips: two sets differ in at least as many shingles as their sketches in bits.
+
+    There are at least two bits for each shingle, as sketches of long texts
+    would else look alike whatever they say, and always a power of 2.
+    """
+    bits = max(LEAST_SKETCH_BITS, 1 << (2 * len(shingles) - 1).bit_length()) if len(shingles) else LEAST_SKETCH_BITS
+    flips = np.bincount((mix(shingles, 99) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def bits_apart(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ; the longer one is folded to the other's size, as if made with so few bits."""
+    words = F.least(F.size(a), F.size(b))
+
+    def folded(bits: Column) -> Column:
+        turns = F.sequence(F.lit(0), F.floor(F.size(bits) / words).cast("int") - 1)
+        none = F.array_repeat(F.lit(0).cast("long"), words)
+        fold = F.aggregate(turns, none, lambda done, i: F.zip_with(done, F.slice(bits, i * words + 1, words), lambda x, y: x.bitwiseXOR(y)))
+        return F.when(F.size(bits) == words, bits).otherwise(fold)
+
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, m: n + m)
+
+
 def prefix_size(n: int, percent: int) -> int:
     """How many of ``n`` shingles must be looked at, so that any set similar by ``percent`` shares one of them."""
     return n - (percent * n + 99) // 100 + 1
@@ -154,8 +172,7 @@ class Comparison:
         p = self.percent
         for x in "ab":
             pairs = pairs.join(self.firsts.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("sketch").alias(f"{x}_bits")), x)
-        apart = F.aggregate(F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, m: n + m)
-        near = (pairs.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("n"), apart.alias("apart"))
+        near = (pairs.select("a", "b", (F.col("a_n") + F.col("b_n")).alias("n"), bits_apart(F.col("a_bits"), F.col("b_bits")).alias("apart"))
                 .filter((100 + p) * F.col("apart") <= (100 - p) * F.col("n")))
         if nearest:
             near = near.groupBy("a").agg(F.min_by("b", F.struct(F.col("apart") / F.col("n"), "b")).alias("b"))

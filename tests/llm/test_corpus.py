@@ -16,7 +16,7 @@ from tarmac.llm.fingerprints import Tables, differences, fingerprint_documents,
 from tarmac.llm.language import identify_languages, train_trigrams
 from tarmac.llm.language_model import count_words, score_texts, train_masked_model
 from tarmac.llm.licenses import PHRASES, scan_licenses
-from tarmac.llm.near_duplicates import near_duplicates
+from tarmac.llm.near_duplicates import bits_apart, near_duplicates, sketch
 from tarmac.llm.packing import best_fit, pack_texts, pack_tokens
 from tarmac.llm.quality import score_quality, train_quality_model
 from tarmac.llm.tokens import SPLIT_PATTERN, decode_tokens, encode_texts, encoding, read_ranks
@@ -159,6 +159,18 @@ def test_successors_of_far_apart_ids(spark):
     assert {r["doc_id"]: r["next_text"] for r in with_next_text(rows).collect()} == {i: f"text {n}" for i, n in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_sketches_tell_long_texts_apart(spark):
+    """Sets of any two sizes differ in at least as many shingles as their sketches in bits, and unrelated ones in too many to be similar."""
+    rng = np.random.default_rng(3)
+    base = np.unique(rng.integers(0, 2**63, 9000, dtype=np.uint64))
+    sets = [base, base[:8000], base[300:], rng.integers(0, 2**63, 9000, dtype=np.uint64), base[:4000], base[:3], base[:0]]
+    pairs = [(i, j, sketch(a).tolist(), sketch(b).tolist()) for i, a in enumerate(sets) for j, b in enumerate(sets)]
+    found = spark.createDataFrame(pairs, "i int, j int, a array<bigint>, b array<bigint>").select("i", "j", bits_apart(F.col("a"), F.col("b")).alias("apart"))
+    apart = {(i, j): n for i, j, n in found.collect()}
+    assert all(n <= len(np.setxor1d(sets[i], sets[j])) for (i, j), n in apart.items())
+    assert all(175 * apart[3, j] > 25 * (len(sets[3]) + len(sets[j])) for j in (0, 1, 2))
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     rng = random.Random(4)
     texts = list(ODD)
