@@ -89,8 +89,11 @@ def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.
         for b in batches:
             new = [s for s in shingle_sets(b["text"], width) if len(s) and (i := set_id(s)) not in seen and not seen.add(i)]
             if new:
-                shingles, n = np.unique(np.concatenate(new), return_counts=True)
-                yield pd.DataFrame({"shingle": shingles[n > 1].view(np.int64), "n": n[n > 1]})
+                shingles = np.concatenate(new)
+                new.clear()
+                shingles.sort()
+                repeated, n = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+                yield pd.DataFrame({"shingle": repeated.view(np.int64), "n": n + 1})
 
     counts = documents.select("text").mapInPandas(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toArrow()

@@ -15,6 +15,9 @@ import numpy as np
 
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
+# Bytes of text hashed together; each takes some 50 bytes of working memory.
+BLOCK = 1 << 18
+
 _WORD_BASE = 0x9E3779B97F4A7C15 | 5
 _SHINGLE_BASE = 0xC2B2AE3D27D4EB4F
 
@@ -28,7 +31,8 @@ def _byte_values(fold: bool) -> np.ndarray:
     return values
 
 
-@functools.cache
+# Only the latest sizes are kept, as a very long text needs very many.
+@functools.lru_cache(4)
 def _powers(base: int, n: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base, np.uint64)]))
@@ -49,7 +53,7 @@ def _words(data: np.ndarray, separators: bytes, fold: bool = True) -> tuple[np.n
     inside[list(separators)] = False
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside[data], [False]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << 16
+    size = 2 * BLOCK
     while size < len(data) + 1:
         size *= 2
     with np.errstate(over="ignore"):
@@ -73,7 +77,7 @@ def run_values(words: np.ndarray, width: int) -> np.ndarray:
         return mix(total)
 
 
-def word_blocks(texts: Sequence[str | None], separators: bytes = SPACES, size: int = 1 << 20, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def word_blocks(texts: Sequence[str | None], separators: bytes = SPACES, size: int = BLOCK, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Word values of texts hashed together, about ``size`` bytes at a time, and where each text's words start and end.
 
     A-Z count as a-z unless ``fold`` is off.
@@ -90,14 +94,14 @@ def word_blocks(texts: Sequence[str | None], separators: bytes = SPACES, size: i
             group, held = [], 0
 
 
-def word_lists(texts: Sequence[str | None], separators: bytes = SPACES, block: int = 1 << 20) -> Iterator[np.ndarray]:
+def word_lists(texts: Sequence[str | None], separators: bytes = SPACES, block: int = BLOCK) -> Iterator[np.ndarray]:
     """The values of each text's words, in order."""
     for words, at in word_blocks(texts, separators, block):
         for a, b in zip(at[:-1], at[1:]):
             yield words[a:b]
 
 
-def shingle_sets(texts: Sequence[str | None], width: int, separators: bytes = SPACES, block: int = 1 << 20) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Sequence[str | None], width: int, separators: bytes = SPACES, block: int = BLOCK) -> Iterator[np.ndarray]:
     """For each text, its distinct shingles of ``width`` consecutive words, ascending.
 
     A text with fewer words is one shingle, one without words has none.

@@ -107,7 +107,7 @@ def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
             if len(known) > KNOWN_WORDS:
                 known.clear()
             new = [w for w in distinct if w not in known]
-            known.update(zip(new, (np.array(ids, np.uint32) for ids in encoder.encode_ordinary_batch(new, num_threads=1))))
+            known.update(zip(new, (np.array(ids, np.uint32).tobytes() for ids in encoder.encode_ordinary_batch(new, num_threads=1))))
             ids = [known[w] for w in distinct]
             which, asked = coded.indices.to_numpy(zero_copy_only=False), batch.column("batch").to_numpy()
             numbers = batch.column("number").to_numpy()
@@ -116,9 +116,9 @@ def encode_words(words: DataFrame, ranks: bytes) -> DataFrame:
             for part in np.split(order, np.flatnonzero(np.diff(asked[order])) + 1):
                 if len(part):
                     own = [ids[i] for i in which[part]]
-                    flat = np.concatenate(own)
+                    flat = np.frombuffer(b"".join(own), np.uint32)
                     rows.append({"batch": int(asked[part[0]]), "n": len(part), "n_ids": len(flat), "numbers": _pack(numbers[part]),
-                                 "sizes": _pack(np.array([len(x) for x in own])), "tokens": _pack(flat)})
+                                 "sizes": _pack(np.array([len(x) // 4 for x in own])), "tokens": _pack(flat)})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("batch", pa.int64()), ("n", pa.int64()), ("n_ids", pa.int64()), ("numbers", pa.binary()), ("sizes", pa.binary()), ("tokens", pa.binary())]))
 

@@ -5,6 +5,7 @@ import datetime as dt
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from tarmac.llm.licenses import PHRASES, scan_licenses
 from tarmac.llm.near_duplicates import bits_apart, near_duplicates, sketch
 from tarmac.llm.packing import best_fit, pack_texts, pack_tokens
 from tarmac.llm.quality import score_quality, train_quality_model
+from tarmac.llm.shingles import shingle_sets
 from tarmac.llm.tokens import SPLIT_PATTERN, decode_tokens, encode_texts, encoding, read_ranks
 from tarmac.llm.url_lists import judge_captures
 
@@ -159,6 +161,15 @@ def test_successors_of_far_apart_ids(spark):
     assert {r["doc_id"]: r["next_text"] for r in with_next_text(rows).collect()} == {i: f"text {n}" for i, n in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_hashing_many_texts_takes_little_memory():
+    tracemalloc.start()
+    try:
+        assert sum(len(s) for s in shingle_sets(["some words of a text " * 500] * 500, 5)) == 5 * 500
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_sketches_tell_long_texts_apart(spark):
     """Sets of any two sizes differ in at least as many shingles as their sketches in bits, and unrelated ones in too many to be similar."""
     rng = np.random.default_rng(3)
