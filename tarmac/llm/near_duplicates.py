@@ -19,14 +19,14 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.shingles import mix, shingle_sets
-from tarmac.llm.text import frame_slices, read_corpus, small_or_shuffled, store
+from tarmac.llm.text import in_slices, read_corpus, small_or_shuffled, store
 
 # Frequent shingles that every task knows; others count as rare. This only decides how many candidates there are.
 KNOWN_FREQUENT = 500_000
@@ -37,6 +37,9 @@ LEAST_SKETCH_BITS = 1024
 PIVOT_ROUNDS = 2
 PIVOTS = 16
 
+# Bytes of text that a task takes out of an Arrow batch at once.
+SLICE = 2 << 20
+
 
 def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
@@ -73,29 +76,31 @@ def prefix_size(n: int, percent: int) -> int:
 
 def measure(documents: DataFrame, width: int) -> DataFrame:
     """Size, id and sketch of every text's set."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in frame_slices(batches):
-            sets = [(len(s), set_id(s), sketch(s)) for s in shingle_sets(b["text"], width)]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "n": [x[0] for x in sets], "set_id": [x[1] for x in sets], "sketch": [x[2] for x in sets]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in in_slices(batches, "text", SLICE):
+            sets = [(len(s), set_id(s), sketch(s)) for s in shingle_sets(b.column("text").to_pylist(), width)]
+            yield pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "n": pa.array([x[0] for x in sets], pa.int64()),
+                                              "set_id": pa.array([x[1] for x in sets], pa.int64()), "sketch": pa.array([x[2] for x in sets], pa.list_(pa.int64()))})
 
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {dict(documents.dtypes)['doc_id']}, n bigint, set_id bigint, sketch array<bigint>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(documents.dtypes)['doc_id']}, n bigint, set_id bigint, sketch array<bigint>")
 
 
 def frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, ascending, and their counts, over distinct sets that repeat them within a task."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         # Whole batches: the more texts are counted at once, the more repeats are seen.
         for b in batches:
-            new = [s for s in shingle_sets(b["text"], width) if len(s) and (i := set_id(s)) not in seen and not seen.add(i)]
+            new = [s for part in in_slices(iter([b]), "text", SLICE) for s in shingle_sets(part.column("text").to_pylist(), width)
+                   if len(s) and (i := set_id(s)) not in seen and not seen.add(i)]
             if new:
                 shingles = np.concatenate(new)
                 new.clear()
                 shingles.sort()
                 repeated, n = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-                yield pd.DataFrame({"shingle": repeated.view(np.int64), "n": n + 1})
+                yield pa.RecordBatch.from_pydict({"shingle": repeated.view(np.int64), "n": n + 1})
 
-    counts = documents.select("text").mapInPandas(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = documents.select("text").mapInArrow(run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(KNOWN_FREQUENT).toArrow()
     shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
@@ -118,21 +123,22 @@ def shared_prefixes(documents: DataFrame, frequent: Broadcast, width: int, perce
     ``left`` counts the set's shingles from this one on. Of equal lists only
     the one whose shingle comes first is kept.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for b in frame_slices(batches):
+        for b in in_slices(batches, "text", SLICE):
             parts = []
-            for s in shingle_sets(b["text"], width):
+            for s in shingle_sets(b.column("text").to_pylist(), width):
                 if len(s) and (i := set_id(s)) not in seen:
                     seen.add(i)
                     parts.append((prefix(s, frequent.value, percent, 0).view(np.int64), i, len(s)))
             if parts:
                 lengths = [len(p) for p, _, _ in parts]
-                yield pd.DataFrame({"shingle": np.concatenate([p for p, _, _ in parts]), "set_id": np.repeat([i for _, i, _ in parts], lengths),
-                                    "n": np.repeat([n for _, _, n in parts], lengths),
-                                    "left": np.concatenate([n - np.arange(len(p)) for p, _, n in parts])})
+                yield pa.RecordBatch.from_pydict({
+                    "shingle": np.concatenate([p for p, _, _ in parts]), "set_id": np.repeat([i for _, i, _ in parts], lengths),
+                    "n": np.repeat([n for _, _, n in parts], lengths).astype(np.int32),
+                    "left": np.concatenate([n - np.arange(len(p)) for p, _, n in parts]).astype(np.int32)})
 
-    entries = documents.select("text").mapInPandas(run, "shingle bigint, set_id bigint, n int, left int")
+    entries = documents.select("text").mapInArrow(run, "shingle bigint, set_id bigint, n int, left int")
     by_shingle = "OVER (PARTITION BY shingle)"
     met = (entries.select("*", F.expr(f"min(set_id) {by_shingle}").alias("low"), F.expr(f"max(set_id) {by_shingle}").alias("high"))
            .filter("low < high").select("shingle", "set_id", "n", "left"))
@@ -148,14 +154,15 @@ def whole_sets(documents: DataFrame, firsts: DataFrame, ids: DataFrame, frequent
     """The sets named by ``ids``, made anew from their first documents, and their prefixes in the second order."""
     needed = firsts.join(small_or_shuffled(ids, BROADCAST_SETS), "set_id", "left_semi").select("set_id", "doc_id")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in frame_slices(batches):
-            sets = list(shingle_sets(b["text"], width))
-            yield pd.DataFrame({"set_id": b["set_id"], "shingles": [s.view(np.int64) for s in sets],
-                                "second": [prefix(s, frequent.value, percent, 1).view(np.int64) for s in sets]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in in_slices(batches, "text", SLICE):
+            sets = list(shingle_sets(b.column("text").to_pylist(), width))
+            second = [prefix(s, frequent.value, percent, 1).view(np.int64) for s in sets]
+            yield pa.RecordBatch.from_pydict({"set_id": b.column("set_id"), "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                                              "second": pa.array(second, pa.list_(pa.int64()))})
 
     texts = documents.select("doc_id", "text").join(small_or_shuffled(needed, BROADCAST_SETS), "doc_id")
-    return texts.select("set_id", "text").mapInPandas(run, "set_id bigint, shingles array<bigint>, second array<bigint>")
+    return texts.select("set_id", "text").mapInArrow(run, "set_id bigint, shingles array<bigint>, second array<bigint>")
 
 
 class Comparison:

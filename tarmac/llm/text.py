@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,11 +73,3 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int =
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
-
-
-def frame_slices(frames: Iterator[pd.DataFrame], column: str = "text", most_chars: int = 4 << 20) -> Iterator[pd.DataFrame]:
-    """``in_slices`` for pandas frames."""
-    for frame in frames:
-        part = np.cumsum(frame[column].str.len().fillna(0).to_numpy(np.int64)) // most_chars
-        for _, rows in frame.groupby(part, sort=False):
-            yield rows.reset_index(drop=True)
