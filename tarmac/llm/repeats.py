@@ -27,6 +27,9 @@ NODE_WORDS = 8
 # Nodes that occur more than once are sent to every task up to this number; more are matched by shuffle.
 BROADCAST_NODES = 2_000_000
 
+# The same for the ids of texts that have repeated passages.
+BROADCAST_TEXTS = 2_000_000
+
 # Bits for the place of a node among words that are hashed together.
 _PLACE_BITS = 28
 
@@ -93,37 +96,56 @@ def edges_of(documents: DataFrame, paths: DataFrame, width: int) -> DataFrame:
 
     spans = paths.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "n", "node")).alias("spans"))
     kind = dict(documents.dtypes)["doc_id"]
-    return with_spans(documents, spans, "inner").mapInArrow(run, f"node bigint, edge bigint, doc_id {kind}, version int, at int")
+    return with_spans(documents, spans).filter("spans IS NOT NULL").mapInArrow(run, f"node bigint, edge bigint, doc_id {kind}, version int, at int")
+
 
+def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add to each text its ``spans``, null if it has none.
 
-def with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    own = spans.select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "spans")
-    return documents.join(own, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v")), how).select("doc_id", "version", "text", "spans")
+    Only texts with spans are shuffled, as long as their ids can be sent to
+    every task.
+    """
+    own = store(spans, "repeats", "spans").select(F.col("doc_id").alias("id"), F.col("version").alias("v"), "spans")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v"))
+    columns = ["doc_id", "version", "text", "spans"]
+    if own.limit(BROADCAST_TEXTS + 1).count() > BROADCAST_TEXTS:
+        return documents.join(own, same, "left").select(columns)
+    ids = F.broadcast(own.select("id", "v"))
+    found = documents.join(ids, same, "left_semi").join(own, same).select(columns)
+    rest = documents.join(ids, same, "left_anti").withColumn("spans", F.lit(None).cast(own.schema["spans"].dataType))
+    return found.union(rest.select(columns))
+
+
+def first_places(occurrences: DataFrame, *key: str) -> DataFrame:
+    """The ``first`` place of each ``key``, and whether it occurs ``again`` at another one."""
+    place = F.struct("doc_id", "at", "version")
+    return (occurrences.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+            .select(*key, "first", (F.col("first") != F.col("last")).alias("again")))
 
 
-def later_ones(occurrences: DataFrame, *key: str) -> DataFrame:
+def later_ones(occurrences: DataFrame, firsts: DataFrame, *key: str) -> DataFrame:
     """The rows whose ``key`` also occurs at an earlier place.
 
-    First places are stored, as Spark can split the rows of a frequent key only
-    in a join that reads both sides from a shuffle.
+    ``firsts`` (see ``first_places``) must be stored, as Spark can split the rows
+    of a frequent key only in a join that reads both sides from a shuffle.
     """
     place = F.struct("doc_id", "at", "version")
-    firsts = (occurrences.groupBy(*key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .filter("first != last").select(*key, "first"))
-    return occurrences.join(store(firsts, "repeats", "firsts"), list(key)).filter(~place.eqNullSafe(F.col("first"))).drop("first")
+    return occurrences.join(firsts.filter("again").select(*key, "first"), list(key)).filter(~place.eqNullSafe(F.col("first"))).drop("first")
 
 
 def repeated_spans(documents: DataFrame, width: int) -> DataFrame:
     """Runs of words that occurred before: ``doc_id``, ``version``, ``at`` (first word), ``n`` (words)."""
     nodes = store(find_paths(documents, width).groupBy("node").agg(F.count("*").alias("n")).filter("n > 1").select("node"), "repeats", "nodes")
     paths = store(find_paths(documents, width).join(small_or_shuffled(nodes, BROADCAST_NODES), "node", "left_semi"), "repeats", "paths")
-    copies = later_ones(paths, "node", "path").select("doc_id", "version", "at", (F.col("n") + width - 1).alias("n"))
+    # Equal paths have equally many edges.
+    firsts = store(first_places(paths, "node", "path", "n"), "repeats", "first_paths")
+    copies = later_ones(paths, firsts, "node", "path", "n").select("doc_id", "version", "at", (F.col("n") + width - 1).alias("n"))
 
-    firsts = paths.groupBy("node", "path").agg(F.min(F.struct("doc_id", "at", "version", "n")).alias("first"))
-    parting = firsts.groupBy("node").agg(F.count("*").alias("paths")).filter("paths > 1").select("node")
-    single = store(edges_of(documents, firsts.join(parting, "node").select("node", "first.*"), width), "repeats", "edges")
-    edges = later_ones(single, "node", "edge").select("doc_id", "version", "at", F.lit(width).alias("n"))
-    return copies.union(edges)
+    parting = store(firsts.groupBy("node").agg(F.count("*").alias("paths")).filter("paths > 1").select("node"), "repeats", "parting")
+    parted = firsts.join(small_or_shuffled(parting, BROADCAST_NODES), "node", "left_semi").select("node", "n", "first.*")
+    single = store(edges_of(documents, parted, width), "repeats", "edges")
+    edges = later_ones(single, store(first_places(single, "node", "edge").filter("again"), "repeats", "first_edges"), "node", "edge")
+    return copies.union(edges.select("doc_id", "version", "at", F.lit(width).alias("n")))
 
 
 def remove_repeats(documents: DataFrame, width: int = 20) -> DataFrame:
@@ -164,7 +186,7 @@ def remove_repeats(documents: DataFrame, width: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(totals, pa.int64()), pa.array(removed, pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())]))),
                                               pa.array(kept, pa.string())], ["doc_id", "n_words", "removed", "kept"])
 
-    return with_spans(texts, spans, "left").mapInArrow(run, f"doc_id {kind}, n_words bigint, removed array<struct<at: int, n: int>>, kept string")
+    return with_spans(texts, spans).mapInArrow(run, f"doc_id {kind}, n_words bigint, removed array<struct<at: int, n: int>>, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tarmac.llm import spelling
+from tarmac.llm import repeats, spelling
 from tarmac.llm.divergence import audit_sources
 from tarmac.llm.repeats import remove_repeats
 from tarmac.llm.spelling import spelling_variants
@@ -145,3 +145,15 @@ def test_repeated_rows_and_missing_ids_keep_one_result_each(spark):
     found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"] or 0, r["kept"]) for r in found) == [(0, "intro " + passage), (1, ""), (1, ""), (2, "end"), (3, "")]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_only_texts_with_repeats_are_shuffled(spark, monkeypatch, capsys):
+    texts = spark.createDataFrame([(None, 1, "a"), (None, 2, "b"), (1, 1, "c"), (1, 1, "c"), (2, 1, "d")], "doc_id long, version int, text string")
+    spans = spark.createDataFrame([(None, 2, [(0, 3)]), (1, 1, [(4, 5)])], "doc_id long, version int, spans array<struct<at: int, n: int>>")
+    want = [("a", None), ("b", [(0, 3)]), ("c", [(4, 5)]), ("c", [(4, 5)]), ("d", None)]
+    for most, apart in ((repeats.BROADCAST_TEXTS, True), (1, False)):
+        monkeypatch.setattr(repeats, "BROADCAST_TEXTS", most)
+        found = repeats.with_spans(texts, spans)
+        found.explain()
+        assert ("LeftAnti, BuildRight" in capsys.readouterr().out) == apart
+        assert sorted((r["text"], r["spans"] and [tuple(x) for x in r["spans"]]) for r in found.collect()) == want
