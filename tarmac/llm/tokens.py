@@ -21,11 +21,17 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.text import read_corpus
+from tarmac.llm.text import cut, read_corpus
 
 # Encoded words that a task remembers; with more, it starts anew and encodes those that return again.
 KNOWN_WORDS = 1_000_000
 
+# Words of texts, repeated ones too, that are numbered together; it takes some 30 bytes of memory for each.
+NUMBERED_WORDS = 3_000_000
+
+# Words whose ids are put in place at once.
+PLACED_WORDS = 1 << 18
+
 # How the vocabularies' publishers split text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -54,15 +60,21 @@ def split_words(text: str, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){pattern}"), F.lit(0))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in parts of about NUMBERED_WORDS words."""
+    for batch in batches:
+        yield from cut(batch, np.diff(batch.column("words").offsets.to_numpy()), NUMBERED_WORDS)
+
+
 def _numbered(batch: pa.RecordBatch) -> tuple[int, pa.Array, np.ndarray, np.ndarray]:
     """A key of the batch's content, its distinct words, the number of each word in order, and each text's word count."""
     words = batch.column("words")
     lengths = np.diff(words.offsets.to_numpy()).astype(np.int32)
     coded = words.flatten().dictionary_encode()
-    numbers = coded.indices.to_numpy(zero_copy_only=False).astype(np.uint32)
+    numbers = coded.indices.to_numpy(zero_copy_only=False).view(np.uint32)
     content = hashlib.blake2b(digest_size=8)
     for part in (numbers, lengths):
-        content.update(part.tobytes())
+        content.update(part)
     ends = np.frombuffer(coded.dictionary.buffers()[1], np.int32)[:len(coded.dictionary) + 1]
     content.update(ends.tobytes())
     if len(ends) and coded.dictionary.buffers()[2]:
@@ -72,7 +84,7 @@ def _numbered(batch: pa.RecordBatch) -> tuple[int, pa.Array, np.ndarray, np.ndar
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, as their high bytes hardly vary."""
-    return pa.compress(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(numbers.astype(np.uint32, copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
@@ -80,7 +92,7 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         key, words, _, _ = _numbered(batch)
         if len(words):
             yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(np.full(len(words), key)), pa.array(np.arange(len(words), dtype=np.int32))],
@@ -88,7 +100,7 @@ def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         key, words, numbers, lengths = _numbered(batch)
         yield pa.RecordBatch.from_pylist([{
             "batch": key, "ids": batch.column("doc_id").to_pylist(), "lengths": lengths.tolist(), "n_words": len(words), "n": len(numbers),
@@ -139,21 +151,23 @@ def encode_texts(documents: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTER
     encoded = encode_words(split.mapInArrow(distinct_words, "word string, batch bigint, number int"), ranks)
 
     def assemble(left: pa.Table, right: pa.Table) -> pa.Table:
-        tokens: dict[int, bytes] = {}
-        for r in right.to_pylist():
-            numbers, sizes, flat = _unpack(r["numbers"], r["n"]), _unpack(r["sizes"], r["n"]), _unpack(r["tokens"], r["n_ids"]).tobytes()
-            ends = 4 * np.cumsum(sizes, dtype=np.int64)
-            tokens.update((n, flat[a:b]) for n, a, b in zip(numbers.tolist(), ends - 4 * sizes, ends))
+        asked = [(_unpack(r["numbers"], r["n"]), _unpack(r["sizes"], r["n"]), _unpack(r["tokens"], r["n_ids"])) for r in right.to_pylist()]
+        number, size, tokens = (np.concatenate(x) for x in zip(*asked)) if asked else (np.zeros(0, np.uint32),) * 3
+        number, own = np.unique(number, return_index=True)
+        size, start = size[own].astype(np.int64), (np.cumsum(size, dtype=np.int64) - size)[own]
         parts = [pa.table({"doc_id": pa.array([], left.schema.field("ids").type.value_type), "token_ids": pa.array([], pa.list_(pa.int32()))})]
         for r in left.to_pylist():
-            if r["n_words"] != len(tokens):
+            if r["n_words"] != len(number):
                 raise RuntimeError("a batch of texts was read differently the second time; its words can't be matched")
-            numbers, at, offsets, flat = _unpack(r["numbers"], r["n"]), 0, [0], bytearray()
-            for n in r["lengths"]:
-                flat += b"".join([tokens[w] for w in numbers[at:at + n].tolist()])
-                at += n
-                offsets.append(len(flat) // 4)
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+            words, ids, ends = _unpack(r["numbers"], r["n"]), [tokens[:0]], [np.zeros(1, np.int64)]
+            for at in range(0, len(words), PLACED_WORDS):
+                some = words[at:at + PLACED_WORDS]
+                n = size[some]
+                end = np.cumsum(n)
+                ids.append(tokens[np.repeat(start[some] - end + n, n) + np.arange(end[-1])])
+                ends.append((end + ends[-1][-1]).astype(np.int64))
+            offsets = np.concatenate(ends)[np.concatenate([[0], np.cumsum(r["lengths"], dtype=np.int64)])]
+            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
             parts.append(pa.table({"doc_id": pa.array(r["ids"], parts[0].schema.field("doc_id").type), "token_ids": ids}))
         return pa.concat_tables(parts)
 

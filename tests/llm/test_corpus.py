@@ -8,10 +8,11 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.llm import contamination, language_model, url_lists
+from tarmac.llm import contamination, language_model, tokens, url_lists
 from tarmac.llm.contamination import find_contamination
 from tarmac.llm.fingerprints import Tables, differences, fingerprint_documents, paragraph_digests, paragraphs_of, recovered, tables_of, with_next_text
 from tarmac.llm.language import identify_languages, train_trigrams
@@ -217,6 +218,17 @@ def test_tokens_equal_direct_encoding_and_decode_exactly(spark):
         assert bytes(got[i]["bytes"]) == (text or "").encode()
 
 
+def test_words_of_large_batches_are_numbered_in_parts(monkeypatch):
+    monkeypatch.setattr(tokens, "NUMBERED_WORDS", 100)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "words": [[f"w{i}", " a"] * (i % 7) for i in range(50)]})
+    parts = [r for b in tokens.numbered_texts(iter([batch])) for r in b.to_pylist()]
+    assert len(parts) > 2 and max(r["n"] for r in parts) < 120
+    assert [i for r in parts for i in r["ids"]] == list(range(50))
+    asked = {b.column("batch")[0].as_py(): b.column("word").to_pylist() for b in tokens.distinct_words(iter([batch]))}
+    back = [asked[r["batch"]][w] for r in parts for w in tokens._unpack(r["numbers"], r["n"])]
+    assert back == [w for text in batch.column("words").to_pylist() for w in text]
+
+
 def test_packing_loses_no_token(spark):
     rng = np.random.default_rng(5)
     docs = [(i, rng.integers(0, 60000, n).tolist()) for i, n in enumerate([0, 1, 16, 17, 200, 5, 5, 11, 9, 7])] + [(99, None)]
