past_delay_features: bring departures and their pasts together in one shuffle

Symptom: past_delay_features shuffled about 20 times the data it read, and its cost was mostly that.
Evidence: the plan shuffled all departures once for each of four joins (origin, route, airline, number), and each day's sums twice, because every day was also listed as a row to ask for.
Fix: a range window over each group's days gives the past of each day directly; departures and all pasts then meet by origin and day in one shuffle, without joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 726 s, shuffle 7.49 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 6837 -> 2696 s, shuffle 48.87 -> 13.55 GB, spill 0.83 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 1363 -> 718 s, shuffle 7.49 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -225,24 +225,28 @@ def past_delays(departed: DataFrame, lag: int = 2) -> DataFrame:
     """Number and mean delay of earlier departures of each departure's origin, route, airline and flight number.
 
     Earlier means at least ``lag`` local days before. Delays are first summed
-    per group and day; each sum counts from ``lag`` days later on, so a running
-    sum over a group's days, not its flights, tells the past of each day. An
-    unknown airline or flight number has no past.
+    per group and day, so a running sum over a group's days, not its flights,
+    tells the past of each day. An unknown airline or flight number has no past.
+
+    The departures and all their groups' pasts then meet by origin and day, in
+    one shuffle: however long the history, an origin's day stays small.
     """
     checkpoint_dir(departed.sparkSession)
-    out = departed.select(*FLIGHT_KEY, "airline_iata_code", "flight_iata_number", "dep_delay", F.to_date("dep_scheduled").alias("_day")).checkpoint()
+    flights = departed.select(*FLIGHT_KEY, "airline_iata_code", "flight_iata_number", "dep_delay", F.to_date("dep_scheduled").alias("_day")).checkpoint()
+    out = flights.drop("dep_delay")
     for name, shared in PAST_GROUPS.items():
         keys = ["dep_ap_iata_code", *shared]
-        days = out.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("n"), F.sum("dep_delay").alias("total"))
+        days = flights.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("n"), F.sum("dep_delay").alias("total"))
         if name in ("airline", "number"):
             days = days.filter(F.col(shared[0]).isNull() | (F.col(shared[0]) != MISSING_CODE))
-        none = F.lit(0).cast("long")
-        steps = (days.withColumn("_day", F.date_add("_day", lag)).withColumn("asked", F.lit(False))
-                 .unionByName(days.select(*keys, "_day", none.alias("n"), none.alias("total"), F.lit(True).alias("asked"))))
-        steps = steps.groupBy(*keys, "_day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("asked").alias("asked"))
-        upto = Window.partitionBy(*keys).orderBy("_day")
-        past = steps.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_day").alias("_on"), "asked", F.sum("n").over(upto).alias(f"{name}_flights"),
-                            F.try_divide(F.sum("total").over(upto), F.sum("n").over(upto)).alias(f"{name}_delay")).filter("asked").drop("asked")
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        out = out.join(past, [F.col("_day") == F.col("_on"), *same], "left").drop("_on", *[f"_{k}" for k in keys])
+        before = Window.partitionBy(*keys).orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -lag)
+        past = days.select(*keys, "_day", F.lit(name).alias("_group"), F.sum("n").over(before).alias("_flights"),
+                           F.try_divide(F.sum("total").over(before), F.sum("n").over(before)).alias("_delay"))
+        out = out.unionByName(past.filter("_day IS NOT NULL AND _flights > 0"), allowMissingColumns=True)
+    out = out.repartition("dep_ap_iata_code", "_day")
+    for name, shared in reversed(PAST_GROUPS.items()):
+        same = Window.partitionBy("dep_ap_iata_code", "_day", *shared)
+        own = F.col("_group") == name
+        out = (out.withColumns({f"{name}{c}": F.max(F.when(own, F.col(c))).over(same) for c in ("_flights", "_delay")})
+                  .filter(F.col("_group").isNull() | ~own))
     return out.select(*FLIGHT_KEY, *[c for name in PAST_GROUPS for c in (F.coalesce(f"{name}_flights", F.lit(0).cast("long")).alias(f"{name}_flights"), f"{name}_delay")])

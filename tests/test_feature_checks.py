@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tarmac import schemas
 from tarmac.operators import features as FE
 from tarmac.operators import model as M
-from tarmac.operators.flights import past_delays
+from tarmac.operators.flights import PAST_GROUPS, past_delays
 from tarmac.operators.profiling import model_rows
 from tarmac.operators.validation import count_broken_rules, with_broken_rules
 from tarmac.plans import features
@@ -67,6 +67,30 @@ def test_past_delays_wait_for_the_lag(spark):
     assert [tuple(r) for r in got] == [(0, None, None, 0, None), (0, None, None, 0, None), (1, 10.0, 10.0, 0, None), (3, 20.0, 20.0, 0, None)]
 
 
+def test_past_delays_meet_departures_in_one_shuffle(spark):
+    # Made up: missing codes equal each other, "0" is unknown, rows repeat and one has no time.
+    rows = [(a, d, b, c, n, late) for d, late in (("2024-05-01", 10), ("2024-05-02", 20), ("2024-05-04", 60), (None, 5))
+            for a, b, c, n in (("aaa", "bbb", "x1", "x11"), ("aaa", "bbb", "x1", "x11"), ("aaa", None, None, None), (None, "bbb", "0", "0"))]
+    names = ["dep_ap_iata_code", "day", "arr_ap_iata_code", "airline_iata_code", "flight_iata_number", "dep_delay"]
+    flights = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'dep_delay' else 'string'}" for c in names))
+    found = past_delays(flights.withColumn("dep_scheduled", F.col("day").cast("timestamp_ntz")))
+    got = found.filter("dep_scheduled IS NOT NULL").withColumn("day", F.to_date("dep_scheduled").cast("string")).drop("dep_scheduled")
+
+    def past(own, shared):
+        i = names.index(shared)
+        if i > 2 and own[i] == "0":
+            return 0, None
+        late = [r[5] for r in rows if (r[0], r[i]) == (own[0], own[i]) and (r[1] is None or int(r[1][-2:]) <= int(own[1][-2:]) - 2)]
+        return len(late), sum(late) / len(late) if late else None
+
+    groups = ["dep_ap_iata_code", "arr_ap_iata_code", "airline_iata_code", "flight_iata_number"]
+    wanted = [(r[0], r[2], *[x for g in groups for x in past(r, g)], r[1]) for r in rows if r[1]]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, wanted))
+    assert found.filter("dep_scheduled IS NULL AND site_flights = 0 AND site_delay IS NULL").count() == 4
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 2 * len(PAST_GROUPS) + 1
+
+
 def test_model_relies_on_what_it_learned_from(spark, small, monkeypatch):
     monkeypatch.setattr(M, "SHUFFLED_ROWS", 200)
     # Made up: the delay follows the hour alone, and one column has a single value.
