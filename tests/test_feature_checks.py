@@ -91,6 +91,23 @@ def test_past_delays_meet_departures_in_one_shuffle(spark):
     assert "Join" not in plan and plan.count("Exchange") == 2 * len(PAST_GROUPS) + 1
 
 
+def test_flights_meet_the_weather_once(spark, odd):
+    archive, grid, sites = (read_table(spark, odd, t) for t in ("archive_flights", "grid_cells", "sites"))
+    # Made up: flights without an origin or with one that has no weather, each listed twice.
+    lost = [archive.limit(3).withColumn("departure", F.col("departure").withField("iataCode", F.lit(c).cast("string"))) for c in (None, "zzz")]
+    archive = archive.unionByName(lost[0]).unionByName(lost[0]).unionByName(lost[1]).unionByName(lost[1]).withColumn("status", F.lit("active"))
+    kept = []
+    features, unmatched = FE.history_features(archive, grid, sites, lambda rows: kept.append(rows.localCheckpoint()) or kept[0])
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (features, unmatched)]
+    assert len(kept) == 1 and not any(word in plan for plan in plans for word in ("Join", "Window"))
+    flights = FE.with_local_hour(FE.departed_archive(archive))
+    hours = FE.weather_by_origin(FE.grid_hourly(grid, sites)).select(*FE.JOIN_KEYS)
+    wanted = flights.join(hours, FE.JOIN_KEYS, "left_anti").select(*unmatched.columns)
+    assert not unmatched.filter("dep_ap_iata_code IS NULL").isEmpty() and not unmatched.filter("dep_ap_iata_code = 'zzz'").isEmpty()
+    assert unmatched.exceptAll(wanted).isEmpty() and wanted.exceptAll(unmatched).isEmpty()
+    assert features.count() == flights.join(hours, FE.JOIN_KEYS).count() > 0
+
+
 def test_model_relies_on_what_it_learned_from(spark, small, monkeypatch):
     monkeypatch.setattr(M, "SHUFFLED_ROWS", 200)
     # Made up: the delay follows the hour alone, and one column has a single value.
