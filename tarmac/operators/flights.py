past_delay_features: give each task half the rows to sort

Symptom: with one shuffle for all groups, past_delay_features needed more memory in its largest task on long histories.
Evidence: on 8.5 million archive rows with 12 shuffle partitions that task took 369 MB; with a join per group it had taken 218 MB.
Fix: departures and their pasts are dealt to twice the session's shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 726 s, shuffle 7.49 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 6837 -> 2696 s, shuffle 48.87 -> 13.55 GB, spill 0.83 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 1363 -> 718 s, shuffle 7.49 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 705 -> 570 MB.

@@ -243,7 +243,9 @@ def past_delays(departed: DataFrame, lag: int = 2) -> DataFrame:
         past = days.select(*keys, "_day", F.lit(name).alias("_group"), F.sum("n").over(before).alias("_flights"),
                            F.try_divide(F.sum("total").over(before), F.sum("n").over(before)).alias("_delay"))
         out = out.unionByName(past.filter("_day IS NOT NULL AND _flights > 0"), allowMissingColumns=True)
-    out = out.repartition("dep_ap_iata_code", "_day")
+    # Each task sorts its rows once per group, so it gets half as many as in other shuffles.
+    parts = 2 * int(departed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = out.repartition(parts, "dep_ap_iata_code", "_day")
     for name, shared in reversed(PAST_GROUPS.items()):
         same = Window.partitionBy("dep_ap_iata_code", "_day", *shared)
         own = F.col("_group") == name
